@@ -49,12 +49,27 @@ def normalise(rows, digits: int = 6):
     return sorted(out, key=_key)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    return a == b
+
+
 def assert_same(spark_df, con, sql: str, digits: int = 6) -> None:
+    """Same columns, same row count, and the same rows up to float tolerance.
+
+    Rows are ordered by a coarse rounding, then compared value by value with a
+    relative tolerance, so values on a rounding boundary still match.
+    """
     expected = con.execute(sql).fetchall()
     cols = [d[0] for d in con.description]
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
-    g, e = normalise(got, digits), normalise(expected, digits)
-    assert len(g) == len(e), (len(g), len(e))
-    for a, b in zip(g, e):
-        assert a == b, (a, b)
+    assert len(got) == len(expected), (len(got), len(expected))
+
+    def prepared(rows):
+        fine = [tuple(_norm(v, 15) for v in r) for r in rows]
+        return sorted(fine, key=lambda r: _key(tuple(_norm(v, 4) if isinstance(v, float) else v for v in r)))
+
+    for a, b in zip(prepared(got), prepared(expected)):
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), (a, b)
