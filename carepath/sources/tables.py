@@ -61,16 +61,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs that need scratch output or lineage cuts write below it, never to a
-    machine-local folder.
+    machine-local folder.  A session without that setting falls back to the
+    SQL warehouse folder, the other location every executor can reach.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write intermediate output "
-            "need a shared folder"
-        )
+        d = spark.conf.get("spark.sql.warehouse.dir") + "/_carepath"
     return d.rstrip("/")
 
 
