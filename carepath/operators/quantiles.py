@@ -39,8 +39,11 @@ def value_counts_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _long_values(df, cols).groupBy("name", "v").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _order_statistics(counts: DataFrame, wanted: dict[str, set[int]]) -> dict[tuple[str, int], float]:
-    """Value at 0-based rank r of column name, for every (name, r) wanted."""
+def order_statistics(counts: DataFrame, wanted: dict[str, set[int]]) -> dict[tuple[str, int], float]:
+    """Value at 0-based rank r of column name, for every (name, r) wanted.
+
+    ``counts`` holds (name, v, n): the multiplicity n of each distinct double v.
+    """
     spark = counts.sparkSession
     # Per target: current inclusive range [lo, hi] and rank offset inside it.
     stats = {
@@ -161,7 +164,7 @@ def exact_quantiles(
             for p in probs:
                 pos = p * (n - 1)
                 wanted.setdefault(c, set()).update({math.floor(pos), math.ceil(pos)})
-        stats = _order_statistics(counts, wanted)
+        stats = order_statistics(counts, wanted)
     finally:
         counts.unpersist()
     out: dict[str, list[float | None]] = {}
