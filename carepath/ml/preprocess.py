@@ -81,36 +81,66 @@ def fit_preprocessor(train: DataFrame, numeric: Sequence[str], text: Sequence[st
     mode = modes(train, text)
     vocab = category_values(train, text, mode)
     exprs, names = [], []
+    # Feature columns are positional (values may differ only in case, which
+    # Spark column names do not distinguish); the names travel in the alias
+    # list kept beside the model.
     for c in numeric:
         m, s = row[f"m_{c}"], row[f"s_{c}"]
         x = f"COALESCE(CAST({_ident(c)} AS DOUBLE), {med[c]!r})" if med[c] is not None else f"CAST({_ident(c)} AS DOUBLE)"
         e = f"({x} - {m!r}) / {s!r}" if s else f"CASE WHEN {x} IS NULL THEN NULL ELSE 0.0 END"
-        exprs.append(f"{e} AS {_ident(c)}")
+        exprs.append(f"{e} AS {FEATURE_PREFIX}{len(names)}")
         names.append(c)
     for c in text:
         filled_c = f"CAST({_ident(c)} AS STRING)"
         if mode.get(c) is not None:
             filled_c = f"COALESCE({filled_c}, {_sql_str(mode[c])})"
         for v in vocab[c]:
-            name = f"{c}={v}"
-            exprs.append(f"CASE WHEN {filled_c} = {_sql_str(v)} THEN 1.0 ELSE 0.0 END AS {_ident(name)}")
-            names.append(name)
+            exprs.append(f"CASE WHEN {filled_c} = {_sql_str(v)} THEN 1.0 ELSE 0.0 END AS {FEATURE_PREFIX}{len(names)}")
+            names.append(f"{c}={v}")
     keep = [c for c in train.columns if c not in numeric and c not in text]
     statement = "SELECT " + ", ".join([_ident(c) for c in keep] + exprs) + " FROM __THIS__"
     sql = SQLTransformer(statement=statement)
-    assembler = VectorAssembler(inputCols=names, outputCol=output, handleInvalid="keep")
-    # VectorAssembler has no statistics; its fit is just the stage list.
-    return PipelineModel(stages=[sql, assembler])
+    cols = [f"{FEATURE_PREFIX}{i}" for i in range(len(names))]
+    assembler = VectorAssembler(inputCols=cols, outputCol=output, handleInvalid="keep")
+    model = PipelineModel(stages=[sql, assembler])
+    FEATURE_NAMES[model.uid] = names
+    return model
+
+
+FEATURE_PREFIX = "_feature_"
+# Feature names of preprocessors fitted in this process, by model uid.
+FEATURE_NAMES: dict[str, list[str]] = {}
 
 
 def feature_names(model: PipelineModel) -> list[str]:
     """Feature names in vector order."""
-    return list(model.stages[-1].getInputCols())
+    return FEATURE_NAMES[model.uid]
+
+
+def save_preprocessor(model: PipelineModel, path: str) -> None:
+    """Save the pipeline and, beside it, its feature names as JSON lines."""
+    from pyspark.sql import SparkSession
+
+    model.write().overwrite().save(f"{path}/pipeline")
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame([(i, n) for i, n in enumerate(feature_names(model))], "position int, feature string") \
+        .coalesce(1).write.mode("overwrite").json(f"{path}/feature_names")
+
+
+def load_preprocessor(path: str) -> PipelineModel:
+    from pyspark.sql import SparkSession
+
+    model = PipelineModel.load(f"{path}/pipeline")
+    spark = SparkSession.getActiveSession()
+    rows = spark.read.json(f"{path}/feature_names").orderBy("position").collect()
+    FEATURE_NAMES[model.uid] = [r["feature"] for r in rows]
+    return model
 
 
 def features_long(model: PipelineModel, df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """(keys..., feature, value): one row per row and feature."""
     names = feature_names(model)
     wide = model.stages[0].transform(df)
-    packed = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(_ident(n)).alias("value")) for n in names])
+    packed = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(f"{FEATURE_PREFIX}{i}").alias("value"))
+                       for i, n in enumerate(names)])
     return wide.select(*keys, F.inline(packed))
