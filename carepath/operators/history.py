@@ -39,27 +39,30 @@ def stay_history(
     prev_struct = F.struct(
         F.col(stay).alias("sid"), F.col(admit).alias("adm"), F.col(discharge).alias("dis")
     )
-    keyed = stays.where(F.col(patient).isNotNull() & F.col(admit).isNotNull())
-    unkeyed = stays.where(F.col(patient).isNull() | F.col(admit).isNull())
+    has_keys = F.col(patient).isNotNull() & F.col(admit).isNotNull()
 
     in_day = Window.partitionBy(patient, admit).orderBy(stay)
-    level1 = keyed.withColumns(
+    level1 = stays.withColumns(
         {
             "_rank_in_day": F.row_number().over(in_day),
             "_prev_in_day": F.lag(prev_struct).over(in_day),
         }
     )
     # One row per (patient, day): its last stay; then each day's predecessor day.
-    days = keyed.groupBy(patient, admit).agg(F.max_by(prev_struct, F.col(stay)).alias("_last"))
-    across = Window.partitionBy(patient).orderBy(admit)
-    days = days.select(
-        patient, admit, F.lag("_last").over(across).alias("_prev_day_last")
+    days = (
+        stays.where(has_keys)
+        .groupBy(patient, admit)
+        .agg(F.max_by(prev_struct, F.col(stay)).alias("_last"))
     )
+    across = Window.partitionBy(patient).orderBy(admit)
+    days = days.select(patient, admit, F.lag("_last").over(across).alias("_prev_day_last"))
+    # Rows without a patient or admission date match no day and keep a NULL history.
     joined = level1.join(days, [patient, admit], "left")
-    prev = F.when(F.col("_rank_in_day") == 1, F.col("_prev_day_last")).otherwise(
-        F.col("_prev_in_day")
+    prev = F.when(
+        has_keys,
+        F.when(F.col("_rank_in_day") == 1, F.col("_prev_day_last")).otherwise(F.col("_prev_in_day")),
     )
-    hist = (
+    return (
         joined.withColumn("_prev", prev)
         .withColumns(
             {
@@ -74,16 +77,6 @@ def stay_history(
         )
         .drop("_rank_in_day", "_prev_in_day", "_prev_day_last", "_prev")
     )
-    rest = unkeyed.withColumns(
-        {
-            "is_readmission": F.lit(False),
-            "previous_stay_id": F.lit(None).cast("string"),
-            "previous_admission_date": F.lit(None).cast("date"),
-            "previous_discharge_date": F.lit(None).cast("date"),
-            "days_since_last_discharge": F.lit(None).cast("int"),
-        }
-    )
-    return hist.unionByName(rest)
 
 
 def thirty_day_labels(df: DataFrame, gap: str = "days_since_last_discharge", days: int = 30) -> DataFrame:
