@@ -25,8 +25,9 @@ METRIC_NAMES = ("accuracy", "precision", "recall", "f1", "roc_auc")
 GRID_STAGES = (50, 100, 200)
 GRID_RATES = (0.01, 0.1, 0.2)
 GRID_DEPTHS = (3, 5, 7)
-# Concurrent Spark jobs for independent fits (folds, grid points).
-PARALLEL_FITS = 4
+# Concurrent Spark jobs for independent fits (folds, models, grid points).
+PARALLEL_FITS = 8
+GRID_THREADS = 8
 
 
 def split_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,26 +164,51 @@ def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare(rows: DataFrame, names=models.MODEL_NAMES, out_root: str | None = None) -> DataFrame:
-    """Long-form test metrics and CV AUC per model; a failing model records its error."""
+    """Long-form test metrics and CV AUC per model; a failing model records its error.
+
+    The test fit of every model and the fits of its five folds are independent
+    Spark jobs; they run concurrently from a small thread pool.
+    """
     spark = rows.sparkSession
-    out, best, best_auc = [], None, None
     folded = training_folds(rows)
-    for name in names:
+
+    def test_fit(name: str):
+        model, scored = fit_and_score(rows, name)
+        scored = cut_lineage(scored, spark)
+        if out_root:
+            _save_and_report(spark, name, model, scored, out_root)
+        return metrics.holdout_metrics(scored)
+
+    def fold_fit(name: str, k: int):
+        fit_rows = folded.where(F.col("fold") != k).withColumn("split", F.lit("train"))
+        held = folded.where(F.col("fold") == k).withColumn("split", F.lit("test"))
+        _, scored = fit_and_score(fit_rows.unionByName(held), name)
+        return metrics.roc_auc_value(scored, score="probability")[0]
+
+    def guarded(fn, *args):
         try:
-            model, scored = fit_and_score(rows, name)
-            scored = cut_lineage(scored, spark)
-            m = metrics.holdout_metrics(scored)
-            if out_root:
-                _save_and_report(spark, name, model, scored, out_root)
-            aucs = [r[3] for r in fold_aucs(folded, name)]
+            return fn(*args), None
+        except Exception as exc:  # a failed model is reported, the others still run
+            return None, f"{type(exc).__name__}: {exc}"[:2000]
+
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        tests = {n: pool.submit(guarded, test_fit, n) for n in names}
+        folds = {(n, k): pool.submit(guarded, fold_fit, n, k) for n in names for k in range(1, data.FOLDS + 1)}
+        out, best, best_auc = [], None, None
+        for name in names:
+            m, err = tests[name].result()
+            fold_results = [folds[(name, k)].result() for k in range(1, data.FOLDS + 1)]
+            err = err or next((e for _, e in fold_results if e), None)
+            if err:
+                out.append((name, "error", None, err))
+                continue
+            aucs = [a for a, _ in fold_results]
             mean = sum(aucs) / len(aucs)
             m["cv_auc_mean"] = mean
             m["cv_auc_std"] = math.sqrt(sum((a - mean) ** 2 for a in aucs) / len(aucs))
             out += [(name, k, v, None) for k, v in m.items()]
             if m["roc_auc"] is not None and (best_auc is None or m["roc_auc"] > best_auc):
                 best, best_auc = name, m["roc_auc"]
-        except Exception as exc:  # a failed model is reported, the others still run
-            out.append((name, "error", None, f"{type(exc).__name__}: {exc}"[:2000]))
     table = [(n, k, v, n == best, e) for n, k, v, e in out]
     return spark.createDataFrame(table, "model string, metric string, value double, is_best boolean, error string")
 
@@ -194,14 +220,56 @@ def compare_models(spark: SparkSession, data_dir: str, out_root: str | None = No
     return result
 
 
+def _stage_margins(model, df: DataFrame, stages) -> DataFrame:
+    """Boosting margins of the first s trees, for each s in ``stages``, from one fitted model.
+
+    A model of s stages is the first s trees of a longer run with the same
+    settings (no row subsampling), so one fit serves every stage count.
+    """
+    out = df
+    weights = model.treeWeights
+    for i, tree in enumerate(model.trees[: max(stages)]):
+        out = tree.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(out)
+    return out.select("record_id", "label", *[
+        sum(F.col(f"_t{i}") * float(weights[i]) for i in range(s)).alias(f"m{s}") for s in stages
+    ])
+
+
 def grid_search(rows: DataFrame, name: str = "gradient_boosting") -> tuple[list, dict]:
-    """Mean 5-fold AUC per grid point; returns rows and the selected parameters."""
-    grid = [(s, r, d) for s in GRID_STAGES for r in GRID_RATES for d in GRID_DEPTHS]
+    """Mean 5-fold AUC per grid point; returns rows and the selected parameters.
+
+    Every (learning rate, depth, fold) fits one model with the largest stage
+    count and scores all stage counts from its tree prefixes; the fits run
+    concurrently.
+    """
+    spark = rows.sparkSession
     folded = training_folds(rows)
+    longest = max(GRID_STAGES)
+
+    def one(task):
+        rate, depth, k = task
+        fit_rows = folded.where(F.col("fold") != k)
+        held = folded.where(F.col("fold") == k)
+        numeric, text = models.feature_columns(folded)
+        prep = fit_preprocessor(fit_rows, numeric, text)
+        feats = prep.transform(fit_rows).select("features", "label").persist()
+        clf = models.make_classifier(name, 0, n_estimators=longest, learning_rate=rate, max_depth=depth)
+        model = clf.setFeaturesCol("features").setLabelCol("label").fit(feats)
+        feats.unpersist()
+        margins = cut_lineage(_stage_margins(model, prep.transform(held), GRID_STAGES), spark)
+        return {(s, rate, depth, k): metrics.roc_auc_value(margins, score=f"m{s}")[0] for s in GRID_STAGES}
+
+    tasks = [(r, d, k) for r in GRID_RATES for d in GRID_DEPTHS for k in range(1, data.FOLDS + 1)]
+    aucs: dict = {}
+    with ThreadPoolExecutor(GRID_THREADS) as pool:
+        for part in pool.map(one, tasks):
+            aucs.update(part)
     results = []
-    for s, r, d in grid:
-        aucs = [x[3] for x in fold_aucs(folded, name, n_estimators=s, learning_rate=r, max_depth=d)]
-        results.append((s, r, d, sum(aucs) / len(aucs)))
+    for s in GRID_STAGES:
+        for r in GRID_RATES:
+            for d in GRID_DEPTHS:
+                vals = [aucs[(s, r, d, k)] for k in range(1, data.FOLDS + 1)]
+                results.append((s, r, d, sum(vals) / len(vals)))
     ranked = sorted(results, key=lambda x: (-x[3], x[0], x[1], x[2]))
     rank = {(s, r, d): i for i, (s, r, d, _) in enumerate(ranked, start=1)}
     out = [(s, r, d, auc, rank[(s, r, d)], rank[(s, r, d)] == 1) for s, r, d, auc in results]
@@ -209,9 +277,20 @@ def grid_search(rows: DataFrame, name: str = "gradient_boosting") -> tuple[list,
     return out, {"n_estimators": s, "learning_rate": r, "max_depth": d}
 
 
+# Grid results of this process, by data folder: the tuning, comparison and
+# modelling jobs over one folder share one search.
+_GRID_RESULTS: dict[str, tuple[list, dict]] = {}
+
+
+def grid_search_for(spark: SparkSession, data_dir: str, rows: DataFrame) -> tuple[list, dict]:
+    if data_dir not in _GRID_RESULTS:
+        _GRID_RESULTS[data_dir] = grid_search(rows)
+    return _GRID_RESULTS[data_dir]
+
+
 def grid_search_tuning(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     rows = split_records(spark, data_dir)
-    table, best = grid_search(rows)
+    table, best = grid_search_for(spark, data_dir, rows)
     model, scored = fit_and_score(rows, "gradient_boosting", **best)
     _save_and_report(spark, "gradient_boosting_tuned", model, cut_lineage(scored, spark), out_root)
     return spark.createDataFrame(
@@ -222,7 +301,7 @@ def grid_search_tuning(spark: SparkSession, data_dir: str, out_root: str | None
 def tuning_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = split_records(spark, data_dir)
     _, original = fit_and_score(rows, "gradient_boosting")
-    _, best = grid_search(rows)
+    _, best = grid_search_for(spark, data_dir, rows)
     _, tuned = fit_and_score(rows, "gradient_boosting", **best)
     mo, mt = metrics.holdout_metrics(original), metrics.holdout_metrics(tuned)
     out = [(k, mo[k], mt[k], ((mt[k] - mo[k]) / mo[k] * 100.0) if mo[k] else None) for k in METRIC_NAMES]
@@ -263,7 +342,7 @@ def run_modeling(spark: SparkSession, data_dir: str, out_root: str | None = None
     at = at or dt.datetime.now().replace(microsecond=0)
     rows = split_records(spark, data_dir)
     comparison = compare(rows, out_root=root)
-    _, best = grid_search(rows)
+    _, best = grid_search_for(spark, data_dir, rows)
     model, tuned = fit_and_score(rows, "gradient_boosting", **best)
     _save_and_report(spark, "gradient_boosting_tuned", model, cut_lineage(tuned, spark), root)
     m = metrics.holdout_metrics(tuned)

@@ -49,12 +49,12 @@ def stay_history(
         }
     )
     # One row per (patient, day): its last stay; then each day's predecessor day.
-    days = (
-        stays.where(has_keys)
-        .groupBy(patient, admit)
-        .agg(F.max_by(prev_struct, F.col(stay)).alias("_last"))
-    )
-    across = Window.partitionBy(patient).orderBy(admit)
+    # Grouping the windowed rows reuses their (patient, day) partitioning, so
+    # the stays are scanned and shuffled once.
+    # A day without a date sorts last, so it is never a predecessor; rows
+    # without keys are masked below.
+    days = level1.groupBy(patient, admit).agg(F.max_by(prev_struct, F.col(stay)).alias("_last"))
+    across = Window.partitionBy(patient).orderBy(F.col(admit).asc_nulls_last())
     days = days.select(patient, admit, F.lag("_last").over(across).alias("_prev_day_last"))
     # Rows without a patient or admission date match no day and keep a NULL history.
     joined = level1.join(days, [patient, admit], "left")

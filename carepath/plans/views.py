@@ -71,8 +71,20 @@ def distinct_primary_diagnoses(diagnoses: DataFrame) -> DataFrame:
 
 
 def child_count(children: DataFrame, key: str, child_id: str, name: str) -> DataFrame:
-    """Distinct child ids per parent key."""
-    return children.groupBy(key).agg(F.count_distinct(child_id).alias(name))
+    """Distinct child ids per parent key.
+
+    Rows are hash-partitioned by the parent key once; removing repeated
+    (key, id) pairs and counting per key then need no further exchange, and
+    the result is already partitioned for the join on the key.
+    """
+    return (
+        children.select(key, child_id)
+        .where(F.col(key).isNotNull() & F.col(child_id).isNotNull())
+        .repartition(key)
+        .dropDuplicates([key, child_id])
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias(name))
+    )
 
 
 def lab_pivot(labs: DataFrame) -> DataFrame:

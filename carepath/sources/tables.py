@@ -51,10 +51,12 @@ class Feeds:
 def distinct_stays(stays: DataFrame) -> DataFrame:
     """One row per stay_id.
 
-    Rows sharing a stay_id are identical re-sent copies, so keeping any one of
-    them is exact; ``dropDuplicates`` on the key shuffles only the key hash.
+    Rows sharing a stay_id are identical re-sent copies, so removing
+    duplicate rows is exact.  A plain ``distinct`` is a hash aggregate with
+    map-side removal of copies (``dropDuplicates`` on the key would need a
+    sort-based aggregate to carry the other columns).
     """
-    return stays.dropDuplicates(["stay_id"])
+    return stays.distinct()
 
 
 def shared_dir(spark: SparkSession) -> str:
