@@ -53,3 +53,16 @@ def test_top_drug_categories_brute_force(spark, odd):
     got = encounters.top_drug_categories(spark, odd).orderBy("rank").collect()
     assert [(r[0], r[1]) for r in got] == want
     assert [r[2] for r in got] == list(range(1, len(want) + 1))
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("readmission_rate_by_hospital", "READMISSION_RATE_BY_HOSPITAL_SQL"),
+    ("billing_by_readmission", "BILLING_BY_READMISSION_SQL"),
+    ("repeat_readmitters", "REPEAT_READMITTERS_SQL"),
+])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_extra_reports_match_reference_sql(spark, request, folder, name, sql):
+    from carepath.plans import extra_reports
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same(getattr(extra_reports, name)(spark, data_dir), duck(data_dir), getattr(extra_reports, sql))
