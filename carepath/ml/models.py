@@ -175,15 +175,15 @@ class CalibratedSvm:
                           (mean > 0.5).cast("int").alias("prediction"))
 
     def save(self, path: str) -> None:
-        self.prep.write().overwrite().save(f"{path}/preprocessing")
+        self.prep.write().save(f"{path}/preprocessing")
         for i, (svm, sig) in enumerate(zip(self.svms, self.sigmoids)):
-            svm.write().overwrite().save(f"{path}/svm_{i}")
-            sig.write().overwrite().save(f"{path}/sigmoid_{i}")
+            svm.write().save(f"{path}/svm_{i}")
+            sig.write().save(f"{path}/sigmoid_{i}")
         meta = json.dumps({"w": self.w.tolist(), "b": self.b.tolist(), "folds": len(self.svms)})
         from pyspark.sql import SparkSession
 
         SparkSession.getActiveSession().createDataFrame([(meta,)], "value string") \
-            .coalesce(1).write.mode("overwrite").text(f"{path}/feature_map")
+            .coalesce(1).write.text(f"{path}/feature_map")
 
     @classmethod
     def load(cls, path: str) -> "CalibratedSvm":

@@ -121,10 +121,10 @@ def save_preprocessor(model: PipelineModel, path: str) -> None:
     """Save the pipeline and, beside it, its feature names as JSON lines."""
     from pyspark.sql import SparkSession
 
-    model.write().overwrite().save(f"{path}/pipeline")
+    model.write().save(f"{path}/pipeline")
     spark = SparkSession.getActiveSession()
     spark.createDataFrame([(i, n) for i, n in enumerate(feature_names(model))], "position int, feature string") \
-        .coalesce(1).write.mode("overwrite").json(f"{path}/feature_names")
+        .coalesce(1).write.json(f"{path}/feature_names")
 
 
 def load_preprocessor(path: str) -> PipelineModel:

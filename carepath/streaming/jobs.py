@@ -8,15 +8,15 @@ the resulting table; pass ``continuous=True`` to keep it running on a
 processing-time trigger instead.
 
 Sinks that must change earlier output (upserts, corrected alerts, running
-counts) use ``foreachBatch`` and write one ``batch=<id>`` folder per
-micro-batch, so a batch replayed after a failure overwrites its own output
-instead of adding to it.  Readers take, per key, the row of the greatest
-batch id (the folder name is read back as the ``batch`` column).
+counts) use ``foreachBatch`` and append to one ``batch=<id>`` folder per
+micro-batch.  A batch replayed after a failure computes the same rows (its
+input offsets and its batch timestamp come from the checkpoint), so readers
+drop repeated rows and then take, per key, the row of the greatest batch id
+(the folder name is read back as the ``batch`` column).  Nothing is deleted.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,7 +68,7 @@ def _run(writer, checkpoint: str, continuous: bool, name: str) -> StreamingQuery
 
 def _latest_per_key(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     """Rows of the greatest batch id per key from ``folder/batch=<id>`` outputs."""
-    df = spark.read.parquet(folder)
+    df = spark.read.parquet(folder).distinct()
     w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
     return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
 
@@ -106,13 +106,13 @@ def daily_admissions(spark: SparkSession, landing: str, out: str, checkpoint: st
     counts = stays.groupBy("hospital", "admission_date").agg(F.count(F.lit(1)).alias("admissions"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{out}/batch={batch_id}")
 
     q = _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, continuous,
              "daily_admissions")
     if continuous:
         return q
-    return (spark.read.parquet(out)
+    return (spark.read.parquet(out).distinct()
             .withColumn("_r", F.row_number().over(
                 Window.partitionBy("hospital", "admission_date").orderBy(F.desc("batch"))))
             .where("_r = 1").select("hospital", "admission_date", F.col("admissions").cast("long")))
@@ -131,7 +131,7 @@ def lab_abnormal_counts(spark: SparkSession, landing: str, out: str, checkpoint:
     ).agg(F.count(F.lit(1)).alias("results"), F.count_if(flag.isin("H", "L")).alias("abnormal"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{out}/batch={batch_id}")
 
     q = _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, continuous,
              "lab_abnormal_counts")
@@ -157,15 +157,15 @@ def readmission_alerts(spark: SparkSession, landing: str, out: str, checkpoint:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = batch.dropDuplicates(["stay_id"]).persist()
-        new.write.mode("overwrite").parquet(
+        new.write.mode("append").parquet(
             f"{stays_dir}/batch={batch_id}")
         touched = new.select("patient_id").distinct()
-        all_stays = spark.read.parquet(stays_dir).where(F.col("batch") <= batch_id).drop("batch")
+        all_stays = spark.read.parquet(stays_dir).where(F.col("batch") <= batch_id).drop("batch").distinct()
         theirs = all_stays.join(touched, "patient_id", "left_semi").dropDuplicates(["stay_id"])
         hist = thirty_day_labels(stay_history(theirs))
         active = hist.select("stay_id", "patient_id", "previous_stay_id", "days_since_last_discharge",
                              F.col("readmitted_30_days").alias("active"))
-        active.write.mode("overwrite").parquet(
+        active.write.mode("append").parquet(
             f"{alerts_dir}/batch={batch_id}")
         new.unpersist()
 
@@ -199,8 +199,13 @@ def patient_updates(spark: SparkSession, register: DataFrame, landing: str, out:
     base = register.select("patient_id", *PATIENT_COLUMNS, "created_at", "updated_at")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        now = dt.datetime.now().replace(microsecond=0)
-        batch.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
+        # The batch timestamp is fixed in the checkpoint, so a replay stamps the same time.
+        first = batch.select("_batch_time").first()
+        if first is None:
+            return
+        now = first[0].replace(microsecond=0)
+        batch = batch.drop("_batch_time")
+        batch.write.mode("append").parquet(f"{log_dir}/batch={batch_id}")
         log = conform_updates(spark.read.parquet(log_dir).where(F.col("batch") <= batch_id).drop("batch"))
         touched_batches = batch.select("batch_id").distinct()
         patients = (log.join(touched_batches, "batch_id", "left_semi")
@@ -208,7 +213,7 @@ def patient_updates(spark: SparkSession, register: DataFrame, landing: str, out:
         # Every batch that names one of these patients decides their state.
         related = log.join(patients, "patient_id", "left_semi").select("batch_id").distinct()
         accepted, rejected = validate_patient_batches(log.join(related, "batch_id", "left_semi"))
-        rejected.join(touched_batches, "batch_id", "left_semi").write.mode("overwrite").parquet(
+        rejected.join(touched_batches, "batch_id", "left_semi").write.mode("append").parquet(
             f"{out}/quarantine/batch={batch_id}")
         latest = last_per_key(accepted.join(patients, "patient_id", "left_semi"), "patient_id",
                               ["received_at", "update_id"], PATIENT_COLUMNS)
@@ -237,11 +242,12 @@ def patient_updates(spark: SparkSession, register: DataFrame, landing: str, out:
         # Patients that were inserted by a batch now rejected leave the register.
         gone = (prev_theirs.join(merged.select("patient_id"), "patient_id", "left_anti")
                 .select(*cols, "created_at", "updated_at", F.lit(True).alias("_deleted")))
-        rows.unionByName(gone).write.mode("overwrite").parquet(
+        rows.unionByName(gone).write.mode("append").parquet(
             f"{reg_dir}/batch={batch_id}")
         patients.unpersist()
 
-    q = _run(landing_stream(spark, landing, UPDATE_SCHEMA).writeStream.foreachBatch(process),
+    stream = landing_stream(spark, landing, UPDATE_SCHEMA).withColumn("_batch_time", F.current_timestamp())
+    q = _run(stream.writeStream.foreachBatch(process),
              checkpoint, continuous, "patient_updates")
     if continuous:
         return q
@@ -261,7 +267,7 @@ def current_register(spark: SparkSession, base: DataFrame, out: str,
     reg_dir = f"{out}/register"
     if not _exists(spark, reg_dir):
         return base
-    streamed = spark.read.parquet(reg_dir)
+    streamed = spark.read.parquet(reg_dir).distinct()
     if before is not None:
         streamed = streamed.where(F.col("batch") < before)
     w = Window.partitionBy("patient_id").orderBy(F.desc("batch"))
