@@ -58,3 +58,31 @@ def test_snapshots_keep_older_and_read_latest(spark, sf001, scratch_dir):
     assert second[0]["snapshot"] == "hospital_stays_20240102_030406"
     with pytest.raises(Exception):
         snapshots.stage_raw_feeds(spark, sf001, scratch_dir, t1)
+
+
+def test_small_operators(spark, scratch_dir):
+    from carepath.operators import prep
+    from carepath.sources import io
+
+    # Made-up CSV with every missing-value spelling.
+    path = f"{scratch_dir}/feed.csv"
+    with open(path, "w") as fh:
+        fh.write('id,score,when,name\n1,4.5,2024-01-02,"a, b"\n2,NA,N/A,None\n3,null,,NaN\n4,7,2024-02-03,x\n')
+    df = io.read_csv(spark, path)
+    assert dict(df.dtypes) == {"id": "bigint", "score": "double", "when": "date", "name": "string"}
+    assert df.where("score IS NULL").count() == 2 and df.where("name IS NULL").count() == 2
+    dates = spark.createDataFrame([("2024-01-02", "2024-01-05"), ("bad", "2024-02-01")],
+                                  "admission_date string, discharge_date string")
+    parsed = prep.parse_dates(dates)
+    assert dict(parsed.dtypes) == {"admission_date": "string", "discharge_date": "date"}
+    keyed = prep.fill_keys_and_defaults(spark.createDataFrame([("S1", "E11", None)], "stay_id string, icd_code string, is_primary boolean"),
+                                        "diagnosis_id", ["stay_id", "icd_code"], {"is_primary": False}).first()
+    assert len(keyed["diagnosis_id"]) == 20 and keyed["is_primary"] is False
+    top = prep.keep_top_groups(spark.createDataFrame([("a",), ("a",), ("b",), ("c",), ("c",)], "v string"), "v", 2)
+    assert sorted(r[0] for r in top.collect()) == ["a", "a", "c", "c"]
+    old = spark.createDataFrame([("P1", 40, "F")], "patient_id string, age int, gender string")
+    evolved = io.evolve_schema(old, "patients")
+    assert evolved.columns[1] == "patient_name" and evolved.first()["patient_name"] is None
+    io.write_table(old, "patients", f"{scratch_dir}/patients")
+    assert spark.read.parquet(f"{scratch_dir}/patients").columns == evolved.columns
+    assert io.read_first_available(spark, [("table", "no_such_table"), ("parquet", f"{scratch_dir}/patients")]).count() == 1
