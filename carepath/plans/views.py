@@ -66,7 +66,10 @@ def distinct_primary_diagnoses(diagnoses: DataFrame) -> DataFrame:
             F.col("icd_code").alias("primary_diagnosis"),
             F.col("description").alias("primary_diagnosis_description"),
         )
-        .distinct()
+        # Partitioned by stay once: the dedupe and the later join on stay_id
+        # need no further exchange.
+        .repartition("stay_id")
+        .dropDuplicates(["stay_id", "primary_diagnosis", "primary_diagnosis_description"])
     )
 
 
