@@ -10,10 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd (required)."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
