@@ -128,6 +128,8 @@ def score_saved_model(spark: SparkSession, data_dir: str, out_root: str | None =
     model = models.fit_pipeline(rows.where(F.col("split") == "train"), "logistic")
     path = f"{out_root or run_dir(spark, 'models')}/logistic_pipeline"
     model.write().save(path)
+    # Scoring uses only what was read back from storage, not the fitted object.
+    del model
     reloaded = PipelineModel.load(path)
     return models.score_frame(reloaded, rows)
 
