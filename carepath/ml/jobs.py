@@ -254,7 +254,7 @@ def grid_search(rows: DataFrame, name: str = "gradient_boosting") -> tuple[list,
         held = folded.where(F.col("fold") == k)
         numeric, text = models.feature_columns(folded)
         prep = fit_preprocessor(fit_rows, numeric, text)
-        feats = prep.transform(fit_rows).select("features", "label").persist()
+        feats, _ = models.training_input(prep.transform(fit_rows).select("features", "label"))
         clf = models.make_classifier(name, 0, n_estimators=longest, learning_rate=rate, max_depth=depth)
         model = clf.setFeaturesCol("features").setLabelCol("label").fit(feats)
         feats.unpersist()

@@ -86,12 +86,23 @@ def score_frame(model: PipelineModel, df: DataFrame) -> DataFrame:
     )
 
 
+# Training rows per partition of a model's input: iterative learners run a
+# Spark job per step, so small inputs gain from few, fuller partitions.
+ROWS_PER_PARTITION = 200_000
+
+
+def training_input(features: DataFrame) -> tuple[DataFrame, int]:
+    """Persisted (features, label) sized to about ROWS_PER_PARTITION rows per partition."""
+    n = features.count()
+    parts = max(1, min(features.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_PARTITION)))
+    return features.coalesce(parts).persist(), n
+
+
 def fit_pipeline(train: DataFrame, name: str, **params) -> PipelineModel:
     """Preprocessing fitted on ``train`` followed by the fitted classifier."""
     numeric, text = feature_columns(train)
     prep = fit_preprocessor(train, numeric, text)
-    features = prep.transform(train).select("features", "label").persist()
-    n = features.count()
+    features, n = training_input(prep.transform(train).select("features", "label"))
     clf = make_classifier(name, n, **params).setLabelCol("label").setFeaturesCol("features")
     fitted = clf.fit(features)
     features.unpersist()
