@@ -53,7 +53,7 @@ def make_classifier(name: str, n_train: int, **params):
     if name == "logistic":
         c = params.get("C", 1.0)
         return LogisticRegression(regParam=1.0 / (c * max(n_train, 1)), elasticNetParam=0.0,
-                                  standardization=False, maxIter=params.get("max_iter", 1000), tol=1e-8)
+                                  standardization=False, maxIter=params.get("max_iter", 1000), tol=1e-6)
     if name == "decision_tree":
         return DecisionTreeClassifier(impurity="gini", maxDepth=params.get("max_depth", 30),
                                       minInstancesPerNode=params.get("min_leaf", 1), maxBins=64, seed=SEED)
@@ -193,14 +193,14 @@ class CalibratedSvm:
         meta = json.dumps({"w": self.w.tolist(), "b": self.b.tolist(), "folds": len(self.svms)})
         from pyspark.sql import SparkSession
 
-        SparkSession.getActiveSession().createDataFrame([(meta,)], "value string") \
+        SparkSession.builder.getOrCreate().createDataFrame([(meta,)], "value string") \
             .coalesce(1).write.text(f"{path}/feature_map")
 
     @classmethod
     def load(cls, path: str) -> "CalibratedSvm":
         from pyspark.sql import SparkSession
 
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.builder.getOrCreate()
         meta = json.loads(spark.read.text(f"{path}/feature_map").first()[0])
         prep = PipelineModel.load(f"{path}/preprocessing")
         svms = [LinearSVCModel.load(f"{path}/svm_{i}") for i in range(meta["folds"])]

@@ -122,7 +122,7 @@ def save_preprocessor(model: PipelineModel, path: str) -> None:
     from pyspark.sql import SparkSession
 
     model.write().save(f"{path}/pipeline")
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()
     spark.createDataFrame([(i, n) for i, n in enumerate(feature_names(model))], "position int, feature string") \
         .coalesce(1).write.json(f"{path}/feature_names")
 
@@ -131,7 +131,7 @@ def load_preprocessor(path: str) -> PipelineModel:
     from pyspark.sql import SparkSession
 
     model = PipelineModel.load(f"{path}/pipeline")
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()
     rows = spark.read.json(f"{path}/feature_names").orderBy("position").collect()
     FEATURE_NAMES[model.uid] = [r["feature"] for r in rows]
     return model
