@@ -247,25 +247,37 @@ def grid_search(rows: DataFrame, name: str = "gradient_boosting") -> tuple[list,
     spark = rows.sparkSession
     folded = training_folds(rows)
     longest = max(GRID_STAGES)
+    numeric, text = models.feature_columns(folded)
 
-    def one(task):
-        rate, depth, k = task
+    def fold_inputs(k: int):
+        # Preprocessing depends on the fold only; every grid point reuses it.
         fit_rows = folded.where(F.col("fold") != k)
-        held = folded.where(F.col("fold") == k)
-        numeric, text = models.feature_columns(folded)
         prep = fit_preprocessor(fit_rows, numeric, text)
         feats, _ = models.training_input(prep.transform(fit_rows).select("features", "label"))
+        held = prep.transform(folded.where(F.col("fold") == k)).select("record_id", "label", "features").persist()
+        return k, (feats, held)
+
+    with ThreadPoolExecutor(GRID_THREADS) as pool:
+        inputs = dict(pool.map(fold_inputs, range(1, data.FOLDS + 1)))
+
+    def one(task):
+        rate, depth, k = task
+        feats, held = inputs[k]
         clf = models.make_classifier(name, 0, n_estimators=longest, learning_rate=rate, max_depth=depth)
         model = clf.setFeaturesCol("features").setLabelCol("label").fit(feats)
-        feats.unpersist()
-        margins = cut_lineage(_stage_margins(model, prep.transform(held), GRID_STAGES), spark)
+        margins = cut_lineage(_stage_margins(model, held, GRID_STAGES), spark)
         return {(s, rate, depth, k): metrics.roc_auc_value(margins, score=f"m{s}")[0] for s in GRID_STAGES}
 
-    tasks = [(r, d, k) for r in GRID_RATES for d in GRID_DEPTHS for k in range(1, data.FOLDS + 1)]
+    # Deepest trees first, so the longest fits do not finish last.
+    tasks = sorted(((r, d, k) for r in GRID_RATES for d in GRID_DEPTHS for k in range(1, data.FOLDS + 1)),
+                   key=lambda t: -t[1])
     aucs: dict = {}
     with ThreadPoolExecutor(GRID_THREADS) as pool:
         for part in pool.map(one, tasks):
             aucs.update(part)
+    for feats, held in inputs.values():
+        feats.unpersist()
+        held.unpersist()
     results = []
     for s in GRID_STAGES:
         for r in GRID_RATES:

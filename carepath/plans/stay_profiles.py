@@ -104,7 +104,8 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int = 20) -> DataFr
     """``bins`` equal-width bins [lower, upper) over min..max; the last bin also
     holds the maximum; with one distinct value every row is in bin 0."""
     spark = values.sparkSession
-    rows = values.where(F.col(col).isNotNull())
+    # Bounds and counts are two passes over the same narrow input, kept between them.
+    rows = values.where(F.col(col).isNotNull()).select(col).persist()
     mm = rows.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     if mm["lo"] is None:
         return spark.createDataFrame([], "bin int, lower double, upper double, stays bigint")
