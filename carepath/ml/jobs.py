@@ -291,6 +291,39 @@ def grid_search(rows: DataFrame, name: str = "gradient_boosting") -> tuple[list,
     return out, {"n_estimators": s, "learning_rate": r, "max_depth": d}
 
 
+# Parameter grids per model for ``grid_search_cv`` (the tuning grids of the
+# modelling job; None for depth means the deepest tree MLlib grows).
+MODEL_GRIDS = {
+    "logistic": {"C": [0.01, 0.1, 1, 10, 100]},
+    "decision_tree": {"max_depth": [3, 5, 7, 10, None], "min_leaf": [1, 2, 4]},
+    "random_forest": {"n_estimators": [50, 100, 200], "max_depth": [5, 10, None], "min_leaf": [1, 2, 4]},
+    "gradient_boosting": {"n_estimators": [50, 100, 200], "learning_rate": [0.01, 0.1, 0.2],
+                          "max_depth": [3, 5, 7]},
+    "knn": {"k": [3, 5, 7, 9, 11], "weights": ["uniform", "distance"], "metric": ["euclidean", "manhattan"]},
+    "calibrated_svm": {"c": [0.1, 1, 10], "kernel": ["linear", "rbf"], "gamma": ["scale", "auto"]},
+    "stochastic_boosting": {"n_estimators": [50, 100, 200], "learning_rate": [0.01, 0.1, 0.2],
+                            "max_depth": [3, 5, 7], "subsample": [0.8, 0.9, 1.0]},
+}
+
+
+def grid_search_cv(rows: DataFrame, name: str, grid: dict | None = None) -> list[tuple[dict, float]]:
+    """(parameters, mean 5-fold AUC) for every combination of ``grid`` (default
+    MODEL_GRIDS[name]), best first; ties keep grid order."""
+    import itertools
+
+    grid = grid or MODEL_GRIDS[name]
+    keys = list(grid)
+    folded = training_folds(rows)
+    out = []
+    for values in itertools.product(*[grid[k] for k in keys]):
+        params = {k: v for k, v in zip(keys, values) if v is not None}
+        if name == "decision_tree" or name == "random_forest":
+            params.setdefault("max_depth", 30 if name == "decision_tree" else 12)
+        aucs = [r[3] for r in fold_aucs(folded, name, **params)]
+        out.append((params, sum(aucs) / len(aucs)))
+    return sorted(out, key=lambda x: -x[1])
+
+
 # Grid results of this process, by data folder: the tuning, comparison and
 # modelling jobs over one folder share one search.
 _GRID_RESULTS: dict[str, tuple[list, dict]] = {}

@@ -128,7 +128,9 @@ class CalibratedSvm:
         self.prep, self.w, self.b, self.svms, self.sigmoids = prep, w, b, svms, sigmoids
 
     @staticmethod
-    def _lift(df: DataFrame, w: np.ndarray, b: np.ndarray) -> DataFrame:
+    def _lift(df: DataFrame, w: np.ndarray | None, b: np.ndarray | None) -> DataFrame:
+        if w is None:
+            return df.withColumn("rff", F.col("features"))
         scale = math.sqrt(2.0 / w.shape[0])
 
         @F.pandas_udf("array<double>")
@@ -141,18 +143,28 @@ class CalibratedSvm:
 
     @classmethod
     def fit(cls, train: DataFrame, c: float = 1.0, components: int = 300, folds: int = 3,
-            seed: int = SEED) -> "CalibratedSvm":
+            seed: int = SEED, kernel: str = "rbf", gamma: str | float = "scale") -> "CalibratedSvm":
+        """``kernel`` 'rbf' or 'linear'; ``gamma`` 'scale' (1 / (features x
+        variance)), 'auto' (1 / features) or a number."""
         numeric, text = feature_columns(train)
         prep = fit_preprocessor(train, numeric, text)
         feats = prep.transform(train).select("record_id", "label", "features").persist()
         p = len(feature_names(prep))
-        stats = feats.select(F.explode(vector_to_array("features")).alias("v")).agg(
-            F.var_pop("v").alias("var")).first()
-        var = stats["var"] or 1.0
-        gamma = 1.0 / (p * var) if var > 0 else 1.0
-        rng = np.random.default_rng(seed)
-        w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, p))
-        b = rng.uniform(0.0, 2.0 * math.pi, size=components)
+        if gamma == "scale":
+            var = feats.select(F.explode(vector_to_array("features")).alias("v")).agg(
+                F.var_pop("v").alias("var")).first()["var"] or 0.0
+            g = 1.0 / (p * var) if var > 0 else 1.0
+        elif gamma == "auto":
+            g = 1.0 / p
+        else:
+            g = float(gamma)
+        if kernel == "linear":
+            # The identity map: margins come from the features themselves.
+            w, b = None, None
+        else:
+            rng = np.random.default_rng(seed)
+            w = rng.normal(0.0, math.sqrt(2.0 * g), size=(components, p))
+            b = rng.uniform(0.0, 2.0 * math.pi, size=components)
         lifted = cls._lift(feats, w, b).withColumn(
             "_fold", (F.abs(F.xxhash64(F.col("record_id").cast("string"), F.lit(seed))) % folds).cast("int")
         ).persist()
@@ -161,7 +173,7 @@ class CalibratedSvm:
         for k in range(folds):
             fit_rows = lifted.where(F.col("_fold") != k)
             svm = LinearSVC(featuresCol="rff", labelCol="label", regParam=1.0 / (c * max(n, 1)),
-                            maxIter=200, standardization=False).fit(fit_rows)
+                            maxIter=100, standardization=False).fit(fit_rows)
             held = svm.transform(lifted.where(F.col("_fold") == k))
             margin = held.select("label", array_to_vector(F.array(vector_to_array("rawPrediction")[1])).alias("m"))
             sig = LogisticRegression(featuresCol="m", labelCol="label", regParam=0.0).fit(margin)
@@ -190,7 +202,8 @@ class CalibratedSvm:
         for i, (svm, sig) in enumerate(zip(self.svms, self.sigmoids)):
             svm.write().save(f"{path}/svm_{i}")
             sig.write().save(f"{path}/sigmoid_{i}")
-        meta = json.dumps({"w": self.w.tolist(), "b": self.b.tolist(), "folds": len(self.svms)})
+        meta = json.dumps({"w": None if self.w is None else self.w.tolist(),
+                           "b": None if self.b is None else self.b.tolist(), "folds": len(self.svms)})
         from pyspark.sql import SparkSession
 
         SparkSession.builder.getOrCreate().createDataFrame([(meta,)], "value string") \
@@ -205,4 +218,6 @@ class CalibratedSvm:
         prep = PipelineModel.load(f"{path}/preprocessing")
         svms = [LinearSVCModel.load(f"{path}/svm_{i}") for i in range(meta["folds"])]
         sigs = [LogisticRegressionModel.load(f"{path}/sigmoid_{i}") for i in range(meta["folds"])]
-        return cls(prep, np.array(meta["w"]), np.array(meta["b"]), svms, sigs)
+        w = None if meta["w"] is None else np.array(meta["w"])
+        b = None if meta["b"] is None else np.array(meta["b"])
+        return cls(prep, w, b, svms, sigs)

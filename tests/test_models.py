@@ -60,12 +60,23 @@ def test_knn_matches_brute_force(spark):
     schema = "record_id long, label int, x array<double>"
     tr = spark.createDataFrame(train, schema).withColumn("features", array_to_vector("x"))
     te = spark.createDataFrame(test, schema).withColumn("features", array_to_vector("x"))
-    got = {r["record_id"]: r["probability"] for r in neighbors.knn_exact(tr, te, k=5).collect()}
-    for i, p in enumerate(test_pts):
-        d = ((base - p) ** 2).sum(1)
-        order = sorted(range(40), key=lambda j: (d[j], j))[:5]
-        want = train["label"].to_numpy()[order].mean()
-        assert math.isclose(got[100 + i], want)
+    labels = train["label"].to_numpy()
+    for weights in ("uniform", "distance"):
+        for metric in ("euclidean", "manhattan"):
+            got = {r["record_id"]: r["probability"]
+                   for r in neighbors.knn_exact(tr, te, k=5, weights=weights, metric=metric).collect()}
+            for i, p in enumerate(test_pts):
+                d = np.abs(base - p).sum(1) if metric == "manhattan" else np.sqrt(((base - p) ** 2).sum(1))
+                order = sorted(range(40), key=lambda j: (d[j], j))[:5]
+                if weights == "uniform":
+                    want = labels[order].mean()
+                elif (d[order] == 0).any():
+                    zero = [j for j in order if d[j] == 0]
+                    want = labels[zero].mean()
+                else:
+                    wts = 1.0 / d[order]
+                    want = (wts * labels[order]).sum() / wts.sum()
+                assert math.isclose(got[100 + i], want, rel_tol=1e-9), (weights, metric, i)
 
 
 def _brute_silhouette(x, lab):
@@ -161,3 +172,16 @@ def test_preprocess_unseen_values_are_zero(spark):
     m = features_long(prep, train, ["record_id"]).where("record_id = 3").collect()
     # NULL c takes the train mode: the smallest of the tied values, 'a'.
     assert {r["feature"]: r["value"] for r in m}["c=a"] == 1.0
+
+
+@pytest.mark.parametrize("kernel,gamma", [("linear", "auto")])
+def test_calibrated_svm_kernels_find_planted_signal(spark, kernel, gamma, scratch_dir):
+    rows = _planted(spark, n=400).persist()
+    model, scored = jobs.fit_and_score(rows, "calibrated_svm", kernel=kernel, gamma=gamma, components=100)
+    auc, _, _ = metrics.roc_auc_value(scored, score="probability")
+    assert auc > 0.85
+    model.save(f"{scratch_dir}/svm")
+    again = models.CalibratedSvm.load(f"{scratch_dir}/svm").transform(rows.where("split = 'test'"))
+    a = {r["record_id"]: r["probability"] for r in scored.collect()}
+    b = {r["record_id"]: r["probability"] for r in again.collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
