@@ -53,3 +53,32 @@ def cogroup_blocks(
         .cogroup(rb.groupBy("_lb", "_rb"))
         .applyInPandas(fn, schema)
     )
+
+
+def self_block_pairs(
+    points: DataFrame,
+    key: str,
+    fn: Callable,
+    schema: str,
+    block_rows: int = BLOCK_ROWS,
+    seed: int = 17,
+) -> DataFrame:
+    """Run ``fn(pdf)`` once for every unordered pair of blocks of one point set.
+
+    Each row goes to the groups (min(b, j), max(b, j)) of its block b and every
+    block j, with a column ``_side`` telling whether it is the pair's first
+    block (0) or second (1); a block paired with itself arrives once with side
+    0.  Every distance is then computed once, and each group still holds at
+    most two blocks.
+    """
+    nb = block_count(points.count(), block_rows)
+    b = _assign(points, key, nb, seed)
+    j = F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
+    spread = points.withColumn("_b", b).withColumn("_j", j)
+    keyed = spread.select(
+        "*",
+        F.least("_b", "_j").alias("_lo"),
+        F.greatest("_b", "_j").alias("_hi"),
+        F.when(F.col("_b") <= F.col("_j"), F.lit(0)).otherwise(F.lit(1)).alias("_side"),
+    ).drop("_b", "_j")
+    return keyed.groupBy("_lo", "_hi").applyInPandas(fn, schema)
