@@ -185,3 +185,22 @@ def test_calibrated_svm_kernels_find_planted_signal(spark, kernel, gamma, scratc
     a = {r["record_id"]: r["probability"] for r in scored.collect()}
     b = {r["record_id"]: r["probability"] for r in again.collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
+def test_approximate_knn_agrees_with_exact(spark, sf01):
+    from carepath.ml.preprocess import fit_preprocessor
+
+    rows = data.labelled_split(spark.read.parquet(f"{sf01}/readmission_records.parquet")).persist()
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    numeric, text = models.feature_columns(rows)
+    prep = fit_preprocessor(train, numeric, text)
+    tr, te = prep.transform(train).persist(), prep.transform(test).persist()
+    exact = {r["record_id"]: r["probability"] for r in neighbors.knn_exact(tr, te).collect()}
+    approx = neighbors.knn_approximate(tr, te)
+    got = {r["record_id"]: r["probability"] for r in approx.collect()}
+    assert got.keys() == exact.keys()
+    agree = sum(1 for k in exact if abs(exact[k] - got[k]) < 1e-9) / len(exact)
+    assert agree >= 0.6
+    a_exact, _, _ = metrics.roc_auc_value(neighbors.knn_exact(tr, te), score="probability")
+    a_approx, _, _ = metrics.roc_auc_value(approx, score="probability")
+    assert abs(a_exact - a_approx) < 0.1
