@@ -152,11 +152,11 @@ SELECT 'a1c_test', a1c_test, COUNT(*) FROM readmission_records WHERE a1c_test IS
 
 RATE_BY_LAB_RESULT_SQL = f"""
 WITH r AS (SELECT *, {_LABEL} AS label FROM readmission_records)
-SELECT 'glucose_test' AS test, glucose_test AS value, COUNT(*) AS records, SUM(label) AS readmissions,
+SELECT 'glucose_test' AS test, glucose_test AS value, COUNT(*) AS records, CAST(SUM(label) AS BIGINT) AS readmissions,
        100.0 * AVG(label) AS rate
 FROM r WHERE label IS NOT NULL AND glucose_test IS NOT NULL GROUP BY glucose_test
 UNION ALL
-SELECT 'a1c_test', a1c_test, COUNT(*), SUM(label), 100.0 * AVG(label)
+SELECT 'a1c_test', a1c_test, COUNT(*), CAST(SUM(label) AS BIGINT), 100.0 * AVG(label)
 FROM r WHERE label IS NOT NULL AND a1c_test IS NOT NULL GROUP BY a1c_test"""
 
 MEDICATION_CHANGE_CROSSTAB_SQL = """

@@ -167,7 +167,7 @@ WITH f AS ({INGEST_FACILITY_JSON_SQL})
 SELECT state, measure_name, COUNT(*) AS facilities, COUNT(excess_readmission_ratio) AS rated_facilities,
        COUNT(*) FILTER (WHERE excess_readmission_ratio > 1) AS facilities_with_excess,
        AVG(excess_readmission_ratio) AS mean_excess_ratio,
-       SUM(number_of_readmissions) AS total_readmissions
+       CAST(SUM(number_of_readmissions) AS BIGINT) AS total_readmissions
 FROM f GROUP BY state, measure_name"""
 
 HOSPITAL_VS_BENCHMARK_SQL = f"""

@@ -274,12 +274,11 @@ SELECT * FROM (
   FROM c) WHERE reason IS NOT NULL"""
 
 DESCRIBE_STAY_NUMBERS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{c}' AS column_name, COUNT({c}) AS count, AVG({c}) AS mean,
-       CASE WHEN COUNT({c}) >= 2 THEN STDDEV_SAMP({c}) END AS std,
-       CAST(MIN({c}) AS DOUBLE) AS min,
-       quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS median,
-       quantile_cont({c}, 0.75) AS q75, CAST(MAX({c}) AS DOUBLE) AS max
-FROM (SELECT DISTINCT * FROM hospital_stays)"""
+    f"""SELECT '{c}' AS column_name, COUNT(x) AS count, AVG(x) AS mean,
+       CASE WHEN COUNT(x) >= 2 THEN STDDEV_SAMP(x) END AS std, MIN(x) AS min,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS median,
+       quantile_cont(x, 0.75) AS q75, MAX(x) AS max
+FROM (SELECT CAST({c} AS DOUBLE) AS x FROM (SELECT DISTINCT * FROM hospital_stays))"""
     for c in STAY_NUMBERS
 )
 
