@@ -310,3 +310,20 @@ SELECT stay_id,
        MAX(CASE WHEN lower(test_name) = 'glucose' THEN test_result END) AS glucose_result,
        MAX(CASE WHEN lower(test_name) = 'a1c' THEN test_result END) AS a1c_result
 FROM lab_results WHERE lower(test_name) IN ('glucose', 'a1c') GROUP BY stay_id"""
+
+# Columns of the two profiled feeds, in feed order.
+PATIENT_FEED_COLUMNS = (
+    "patient_id", "patient_name", "age", "gender", "blood_type", "race", "marital_status",
+    "language", "socioeconomic_status", "insurance_type", "zip_code", "created_at", "updated_at",
+)
+STAY_FEED_COLUMNS = (
+    "stay_id", "patient_id", "admission_date", "discharge_date", "length_of_stay", "n_outpatient",
+    "n_inpatient", "n_emergency", "admission_type", "discharge_disposition", "admission_source",
+    "room_number", "billing_amount", "hospital", "medical_condition", "received_at",
+)
+
+DISTINCT_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(DISTINCT {c}) AS distinct_values FROM {t}"
+    for t, cols in (("patients", PATIENT_FEED_COLUMNS), ("hospital_stays", STAY_FEED_COLUMNS))
+    for c in cols
+)

@@ -19,6 +19,7 @@ CASES = [
     ("longest_stay_hospitals", stay_profiles.LONGEST_STAY_HOSPITALS_SQL),
     ("top_medical_conditions", stay_profiles.TOP_MEDICAL_CONDITIONS_SQL),
     ("stay_lab_pivot", stay_profiles.STAY_LAB_PIVOT_SQL),
+    ("distinct_value_counts", stay_profiles.DISTINCT_VALUE_COUNTS_SQL),
 ]
 
 
