@@ -86,3 +86,10 @@ def test_small_operators(spark, scratch_dir):
     io.write_table(old, "patients", f"{scratch_dir}/patients")
     assert spark.read.parquet(f"{scratch_dir}/patients").columns == evolved.columns
     assert io.read_first_available(spark, [("table", "no_such_table"), ("parquet", f"{scratch_dir}/patients")]).count() == 1
+
+
+def test_parameterised_sql(spark):
+    from carepath.sources import io
+
+    spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string").createOrReplaceTempView("sql_params_check")
+    assert io.read_sql(spark, "SELECT v FROM sql_params_check WHERE k = :k", k=2).first()[0] == "b"
