@@ -37,15 +37,18 @@ def split_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model role of every encounter column: target, identifier, dropped, numeric or categorical."""
     rec = Feeds(spark, data_dir).readmission_records
     return spark.createDataFrame(data.feature_roles(rec), "column_name string, position int, role string")
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stratified, repeatable 80/20 split of the labelled encounter records."""
     return split_records(spark, data_dir).select("record_id", "label", "split")
 
 
 def random_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unstratified 80/20 split of all encounter records, a function of record_id and seed."""
     return data.random_split(Feeds(spark, data_dir).readmission_records).select("record_id", "split")
 
 
@@ -155,6 +158,7 @@ def fold_aucs(folded: DataFrame, name: str, folds: int = data.FOLDS, **params) -
 
 
 def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold stratified cross-validated AUC of the logistic model on the training split."""
     res = fold_aucs(training_folds(split_records(spark, data_dir)), "logistic")
     aucs = [r[3] for r in res]
     mean = sum(aucs) / len(aucs)
@@ -216,6 +220,7 @@ def compare(rows: DataFrame, names=models.MODEL_NAMES, out_root: str | None = No
 
 
 def compare_models(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """All seven classifiers compared on the test split and by cross-validation; report saved."""
     root = out_root or run_dir(spark, "models")
     result = compare(split_records(spark, data_dir), out_root=root)
     snapshots.write_report(result, f"{root}/comparison_report")
@@ -336,6 +341,7 @@ def grid_search_for(spark: SparkSession, data_dir: str, rows: DataFrame) -> tupl
 
 
 def grid_search_tuning(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Five-fold grid search of gradient boosting; the winner is refitted, saved and reported."""
     rows = split_records(spark, data_dir)
     table, best = grid_search_for(spark, data_dir, rows)
     model, scored = fit_and_score(rows, "gradient_boosting", **best)
@@ -346,6 +352,7 @@ def grid_search_tuning(spark: SparkSession, data_dir: str, out_root: str | None
 
 
 def tuning_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of the default against the tuned gradient-boosting model."""
     rows = split_records(spark, data_dir)
     _, original = fit_and_score(rows, "gradient_boosting")
     _, best = grid_search_for(spark, data_dir, rows)

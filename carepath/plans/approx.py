@@ -53,6 +53,7 @@ def approx_distinct_by(df: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def approx_distinct_patients_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per hospital (exact for small hospitals)."""
     stays = Feeds(spark, data_dir).hospital_stays
     return approx_distinct_by(stays, "hospital", "patient_id").withColumnRenamed(
         "estimate", "patients_estimate"
@@ -126,4 +127,5 @@ def frequent_items(
 
 
 def approx_frequent_diagnosis_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis codes holding at least one percent of the rows, with estimated counts."""
     return frequent_items(Feeds(spark, data_dir).diagnoses, "icd_code")

@@ -18,6 +18,7 @@ LAB_TESTS = ["glucose_test", "a1c_test"]
 
 
 def labelled(records: DataFrame) -> DataFrame:
+    """Records whose readmitted text reads yes or no, with a 0/1 ``label``."""
     return records.withColumn("label", readmission_label("readmitted")).where(F.col("label").isNotNull())
 
 
@@ -33,10 +34,12 @@ def value_counts_long(df: DataFrame, cols, name: str = "test", count_name: str =
 
 
 def lab_test_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per glucose and A1C test result value."""
     return value_counts_long(Feeds(spark, data_dir).readmission_records, LAB_TESTS)
 
 
 def rate_by_lab_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per glucose and A1C test result value."""
     rows = labelled(Feeds(spark, data_dir).readmission_records)
     packed = F.array(*[F.struct(F.lit(c).alias("test"), F.col(c).alias("value")) for c in LAB_TESTS])
     return (
@@ -64,6 +67,7 @@ def _grid(rows: DataFrame, a: str, b: str, max_values: int = 10_000) -> DataFram
 
 
 def medication_change_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per diabetes-medication status and medication change, full grid."""
     rows = Feeds(spark, data_dir).readmission_records.where(
         F.col("diabetes_med").isNotNull() & F.col("change").isNotNull()
     )
@@ -76,6 +80,7 @@ def medication_change_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medication_change_rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per diabetes-medication status and change, full grid."""
     rows = labelled(Feeds(spark, data_dir).readmission_records).where(
         F.col("diabetes_med").isNotNull() & F.col("change").isNotNull()
     )
@@ -91,6 +96,7 @@ def medication_change_rate_pivot(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def glucose_medication_rates(spark: SparkSession, data_dir: str, min_records: int = 10) -> DataFrame:
+    """Readmission rate per glucose result and medication combination with enough records."""
     rows = labelled(Feeds(spark, data_dir).readmission_records).withColumn(
         "combination", combine_key("glucose_test", "diabetes_med")
     )
@@ -133,6 +139,7 @@ def top_drug_effectiveness(spark: SparkSession, data_dir: str, n: int = 10) -> D
 
 
 def top_drug_categories(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The most frequent drug condition categories."""
     drugs = Feeds(spark, data_dir).drug_ratings
     cats = drugs.select(condition_category(F.coalesce("Condition", F.lit("Unknown"))).alias("condition_category"))
     grouped = cats.groupBy("condition_category").agg(F.count(F.lit(1)).alias("drugs"))

@@ -87,6 +87,7 @@ def ingest_facility_json(spark: SparkSession, data_dir: str, out_root: str | Non
 
 
 def excess_readmission_summary(facilities: DataFrame) -> DataFrame:
+    """Per state and measure: facilities, rated ones, ones above ratio 1, mean ratio, readmissions."""
     ratio = F.col("excess_readmission_ratio")
     return facilities.groupBy("state", "measure_name").agg(
         F.count(F.lit(1)).alias("facilities"),
@@ -98,6 +99,7 @@ def excess_readmission_summary(facilities: DataFrame) -> DataFrame:
 
 
 def state_excess_readmission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Excess-readmission summary per state and measure from the landed pages."""
     return excess_readmission_summary(parse_facility_pages(Feeds(spark, data_dir).facility_feed))
 
 
@@ -135,6 +137,7 @@ def observed_vs_expected(stays: DataFrame, facilities: DataFrame) -> DataFrame:
 
 
 def hospital_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed 30-day rate of each facility's stays against its expected rate."""
     f = Feeds(spark, data_dir)
     return observed_vs_expected(f.hospital_stays, parse_facility_pages(f.facility_feed))
 

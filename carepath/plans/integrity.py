@@ -92,6 +92,7 @@ def table_constraint_violations(df: DataFrame, table: str) -> DataFrame:
 
 
 def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every NOT NULL, primary-key and length violation of patients, stays and diagnoses."""
     f = Feeds(spark, data_dir)
     out = None
     for table in ("patients", "hospital_stays", "diagnoses"):
@@ -117,6 +118,7 @@ def orphans(child: DataFrame, child_table: str, fk: str, parent: DataFrame, pk:
 
 
 def find_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose foreign key has no parent, over every foreign key."""
     f = Feeds(spark, data_dir)
     out = None
     for child, fk, parent, pk in FOREIGN_KEYS:

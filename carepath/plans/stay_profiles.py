@@ -92,6 +92,7 @@ def describe_numbers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def describe_stay_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the numeric stay columns."""
     stays = distinct_stays(Feeds(spark, data_dir).hospital_stays).select(*STAY_NUMBERS).persist()
     try:
         # describe_numbers reads its statistics eagerly; the result is small.
@@ -186,6 +187,7 @@ def distinct_counts(df: DataFrame, table: str) -> DataFrame:
 
 
 def distinct_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct non-NULL values per column of patients and stays."""
     f = Feeds(spark, data_dir)
     out = None
     for name in ("patients", "hospital_stays"):
@@ -223,6 +225,7 @@ def profile(df: DataFrame, table: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of patients, stays and diagnoses: position, type, rows and NULL cells."""
     f = Feeds(spark, data_dir)
     out = None
     for name in ("patients", "hospital_stays", "diagnoses"):
