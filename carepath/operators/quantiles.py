@@ -215,10 +215,11 @@ def modes(df: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:
 
 
 def impute_median(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, dict]:
-    """Fill NULLs of numeric columns with their exact median; columns become double."""
+    """Fill missing numbers (NULL or NaN) with the column's exact median; columns become double."""
     med = exact_medians(df, cols)
     out = df.withColumns(
-        {c: F.coalesce(F.col(c).cast("double"), F.lit(med[c]).cast("double")) for c in cols}
+        {c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")),
+                       F.lit(med[c]).cast("double")) for c in cols}
     )
     return out, med
 

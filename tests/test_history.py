@@ -71,3 +71,23 @@ def test_random_histories_match(spark):
     got = {r["stay_id"]: (r["previous_stay_id"], r["days_since_last_discharge"])
            for r in stay_history(df).collect()}
     assert got == _brute(rows)
+
+
+def test_imputation_edge_cases(spark):
+    from carepath.operators.quantiles import impute_median, impute_mode, standardize
+
+    # Made-up rows: even count for the median, a tie for the mode, an all-NULL
+    # column, a NaN, and the text 'None' (a value, not a missing one).
+    rows = [(1.0, "b", None, "None"), (2.0, "a", None, "x"), (3.0, "b", None, None),
+            (10.0, "a", None, "x"), (None, None, None, None), (float("nan"), "c", None, "None")]
+    df = spark.createDataFrame(rows, "v double, t string, empty double, w string")
+    filled, med = impute_median(df, ["v", "empty"])
+    assert med == {"v": 2.5, "empty": None}
+    vals = [r["v"] for r in filled.collect()]
+    # NaN counts as missing, as NULL does.
+    assert vals[4] == 2.5 and vals[5] == 2.5
+    filled, mode = impute_mode(df, ["t", "w"])
+    assert mode == {"t": "a", "w": "None"}
+    const = spark.createDataFrame([(4.0,), (4.0,)], "c double")
+    z, _ = standardize(const, ["c"])
+    assert [r["c"] for r in z.collect()] == [0.0, 0.0]
