@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm.tokens import END_ID, Encoder, tokenizer_file
+from carepath.llm.tokens import END_ID, shared_encoder, tokenizer_file
 from carepath.llm.words import sorted_groups
 from carepath.sources.tables import cut_lineage, read_table
 
@@ -102,7 +102,7 @@ def pack(pieces: DataFrame, key: list[str], capacity: int) -> DataFrame:
 
 def _cut(path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(path)
+        encoder = shared_encoder(path)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):

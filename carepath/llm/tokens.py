@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, filterfalse
 
 from tokenizers import Tokenizer
@@ -57,3 +58,9 @@ class Encoder:
             if len(self.known) > REMEMBERED_PIECES:
                 for piece in new:
                     del self.known[piece]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """One encoder per Python worker: what it remembers serves all tasks of the worker."""
+    return Encoder(path)
