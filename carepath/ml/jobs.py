@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.ml import data, metrics, models, neighbors
+from carepath.ml import boosting_grid, data, metrics, models, neighbors
 from carepath.ml.preprocess import feature_names, features_long, fit_preprocessor, save_preprocessor
 from carepath.sources import snapshots
 from carepath.sources.tables import Feeds, cut_lineage, run_dir
@@ -27,7 +27,6 @@ GRID_RATES = (0.01, 0.1, 0.2)
 GRID_DEPTHS = (3, 5, 7)
 # Concurrent Spark jobs for independent fits (folds, models, grid points).
 PARALLEL_FITS = 8
-GRID_THREADS = 8
 
 
 def split_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,62 +226,24 @@ def compare_models(spark: SparkSession, data_dir: str, out_root: str | None = No
     return result
 
 
-def _stage_margins(model, df: DataFrame, stages) -> DataFrame:
-    """Boosting margins of the first s trees, for each s in ``stages``, from one fitted model.
+def grid_search(rows: DataFrame) -> tuple[list, dict]:
+    """Mean 5-fold AUC of gradient boosting per grid point; returns rows and the selected parameters.
 
-    A model of s stages is the first s trees of a longer run with the same
-    settings (no row subsampling), so one fit serves every stage count.
+    Preprocessing is fitted per fold.  At most ``boosting_grid.SEARCH_ROWS``
+    training rows take part.
     """
-    out = df
-    weights = model.treeWeights
-    for i, tree in enumerate(model.trees[: max(stages)]):
-        out = tree.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(out)
-    return out.select("record_id", "label", *[
-        sum(F.col(f"_t{i}") * float(weights[i]) for i in range(s)).alias(f"m{s}") for s in stages
-    ])
-
-
-def grid_search(rows: DataFrame, name: str = "gradient_boosting") -> tuple[list, dict]:
-    """Mean 5-fold AUC per grid point; returns rows and the selected parameters.
-
-    Every (learning rate, depth, fold) fits one model with the largest stage
-    count and scores all stage counts from its tree prefixes; the fits run
-    concurrently.
-    """
-    spark = rows.sparkSession
     folded = training_folds(rows)
-    longest = max(GRID_STAGES)
+    folded = cut_lineage(folded.orderBy(F.xxhash64("record_id"), "record_id").limit(boosting_grid.SEARCH_ROWS))
     numeric, text = models.feature_columns(folded)
 
-    def fold_inputs(k: int):
-        # Preprocessing depends on the fold only; every grid point reuses it.
+    def prepared(k: int):
         fit_rows = folded.where(F.col("fold") != k)
         prep = fit_preprocessor(fit_rows, numeric, text)
-        feats, _ = models.training_input(prep.transform(fit_rows).select("features", "label"))
-        held = prep.transform(folded.where(F.col("fold") == k)).select("record_id", "label", "features").persist()
-        return k, (feats, held)
-
-    with ThreadPoolExecutor(GRID_THREADS) as pool:
-        inputs = dict(pool.map(fold_inputs, range(1, data.FOLDS + 1)))
-
-    def one(task):
-        rate, depth, k = task
-        feats, held = inputs[k]
-        clf = models.make_classifier(name, 0, n_estimators=longest, learning_rate=rate, max_depth=depth)
-        model = clf.setFeaturesCol("features").setLabelCol("label").fit(feats)
-        margins = cut_lineage(_stage_margins(model, held, GRID_STAGES), spark)
-        return {(s, rate, depth, k): metrics.roc_auc_value(margins, score=f"m{s}")[0] for s in GRID_STAGES}
-
-    # Deepest trees first, so the longest fits do not finish last.
-    tasks = sorted(((r, d, k) for r in GRID_RATES for d in GRID_DEPTHS for k in range(1, data.FOLDS + 1)),
-                   key=lambda t: -t[1])
-    aucs: dict = {}
-    with ThreadPoolExecutor(GRID_THREADS) as pool:
-        for part in pool.map(one, tasks):
-            aucs.update(part)
-    for feats, held in inputs.values():
-        feats.unpersist()
-        held.unpersist()
+        return k, prep.transform(fit_rows), prep.transform(folded.where(F.col("fold") == k))
+
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        folds = list(pool.map(prepared, range(1, data.FOLDS + 1)))
+    aucs = boosting_grid.search(folds, GRID_RATES, GRID_DEPTHS, GRID_STAGES)
     results = []
     for s in GRID_STAGES:
         for r in GRID_RATES:
@@ -329,21 +290,10 @@ def grid_search_cv(rows: DataFrame, name: str, grid: dict | None = None) -> list
     return sorted(out, key=lambda x: -x[1])
 
 
-# Grid results of this process, by data folder: the tuning, comparison and
-# modelling jobs over one folder share one search.
-_GRID_RESULTS: dict[str, tuple[list, dict]] = {}
-
-
-def grid_search_for(spark: SparkSession, data_dir: str, rows: DataFrame) -> tuple[list, dict]:
-    if data_dir not in _GRID_RESULTS:
-        _GRID_RESULTS[data_dir] = grid_search(rows)
-    return _GRID_RESULTS[data_dir]
-
-
 def grid_search_tuning(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Five-fold grid search of gradient boosting; the winner is refitted, saved and reported."""
     rows = split_records(spark, data_dir)
-    table, best = grid_search_for(spark, data_dir, rows)
+    table, best = grid_search(rows)
     model, scored = fit_and_score(rows, "gradient_boosting", **best)
     _save_and_report(spark, "gradient_boosting_tuned", model, cut_lineage(scored, spark), out_root)
     return spark.createDataFrame(
@@ -355,7 +305,7 @@ def tuning_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the default against the tuned gradient-boosting model."""
     rows = split_records(spark, data_dir)
     _, original = fit_and_score(rows, "gradient_boosting")
-    _, best = grid_search_for(spark, data_dir, rows)
+    _, best = grid_search(rows)
     _, tuned = fit_and_score(rows, "gradient_boosting", **best)
     mo, mt = metrics.holdout_metrics(original), metrics.holdout_metrics(tuned)
     out = [(k, mo[k], mt[k], ((mt[k] - mo[k]) / mo[k] * 100.0) if mo[k] else None) for k in METRIC_NAMES]
@@ -396,7 +346,7 @@ def run_modeling(spark: SparkSession, data_dir: str, out_root: str | None = None
     at = at or dt.datetime.now().replace(microsecond=0)
     rows = split_records(spark, data_dir)
     comparison = compare(rows, out_root=root)
-    _, best = grid_search_for(spark, data_dir, rows)
+    _, best = grid_search(rows)
     model, tuned = fit_and_score(rows, "gradient_boosting", **best)
     _save_and_report(spark, "gradient_boosting_tuned", model, cut_lineage(tuned, spark), root)
     m = metrics.holdout_metrics(tuned)

@@ -168,11 +168,12 @@ class CalibratedSvm:
         lifted = cls._lift(feats, w, b).withColumn(
             "_fold", (F.abs(F.xxhash64(F.col("record_id").cast("string"), F.lit(seed))) % folds).cast("int")
         ).persist()
-        n = lifted.count()
+        sizes = {r["_fold"]: r["count"] for r in lifted.groupBy("_fold").count().collect()}
+        n = sum(sizes.values())
         svms, sigmoids = [], []
         for k in range(folds):
             fit_rows = lifted.where(F.col("_fold") != k)
-            svm = LinearSVC(featuresCol="rff", labelCol="label", regParam=1.0 / (c * max(n, 1)),
+            svm = LinearSVC(featuresCol="rff", labelCol="label", regParam=1.0 / (c * max(n - sizes.get(k, 0), 1)),
                             maxIter=100, standardization=False).fit(fit_rows)
             held = svm.transform(lifted.where(F.col("_fold") == k))
             margin = held.select("label", array_to_vector(F.array(vector_to_array("rawPrediction")[1])).alias("m"))

@@ -18,10 +18,8 @@ from carepath.plans import cleaning
 from carepath.sources import snapshots
 from carepath.sources.tables import Feeds, distinct_stays, run_dir
 
-# Text columns with more distinct values than this are one-hot encoded ...
+# Text columns with more distinct values than this are one-hot encoded.
 ONE_HOT_ABOVE = 10
-# ... unless they have more than this many, which would make the table too wide.
-ONE_HOT_MAX_VALUES = 100
 KEY_COLUMNS = {"stay_id", "patient_id", "previous_stay_id", "record_id"}
 
 
@@ -45,32 +43,22 @@ def merge_stays_with_readmissions(spark: SparkSession, data_dir: str) -> DataFra
     return merge_datasets(stays, f.readmission_records)
 
 
-def one_hot_columns(df: DataFrame, above: int = ONE_HOT_ABOVE,
-                    max_values: int = ONE_HOT_MAX_VALUES) -> DataFrame:
-    """0/1 columns ``<col>_<value>`` for text columns with more than ``above``
-    distinct values, omitting the first value in sorted order; the original
-    column is kept.  Key columns and columns wider than ``max_values`` are not
-    expanded."""
+def one_hot_columns(df: DataFrame, above: int = ONE_HOT_ABOVE) -> DataFrame:
+    """Add a map column ``one_hot`` with the non-zero indicators of each row.
+
+    A text column with more than ``above`` distinct values has one indicator
+    per value, named ``<column>_<value>``, but for its smallest value.  A map
+    has room for any number of values and needs no list of them.  The columns
+    themselves stay; key columns have no indicators.
+    """
     text = [c for c, t in df.dtypes if t == "string" and c not in KEY_COLUMNS]
-    if not text:
-        return df
-    vocab = cleaning.small_vocabularies(df, text, max_values + 1)
-    exprs = {}
-    # Column names compare case-insensitively; values differing only in case
-    # get a numbered name.
-    taken = {c.lower() for c in df.columns}
-    for c in text:
-        values = vocab.get(c)
-        if values is None or len(values) <= above:
-            continue
-        for v in values[1:]:
-            name, k = f"{c}_{v}", 1
-            while name.lower() in taken:
-                k += 1
-                name = f"{c}_{v}#{k}"
-            taken.add(name.lower())
-            exprs[name] = (F.col(c) == F.lit(v)).cast("int")
-    return df.withColumns(exprs) if exprs else df
+    sizes = df.agg(*[F.count_distinct(c).alias(f"n_{c}") for c in text], *[F.min(c).alias(f"min_{c}") for c in text]).first() if text else {}
+    wide = [c for c in text if sizes[f"n_{c}"] > above]
+    entries = [
+        F.when(F.col(c) != sizes[f"min_{c}"], F.struct(F.concat(F.lit(f"{c}_"), F.col(c)).alias("key"), F.lit(1).alias("value"))) for c in wide
+    ]
+    empty = F.lit(None).cast("struct<key:string,value:int>")
+    return df.withColumn("one_hot", F.map_from_entries(F.array_compact(F.array(empty, *entries))))
 
 
 def build_features(clean_stays: DataFrame, patients: DataFrame) -> DataFrame:

@@ -46,8 +46,6 @@ LAB_SCHEMA = (
 )
 # Files read per micro-batch when draining a landing folder.
 FILES_PER_TRIGGER = 4
-# Rows arriving this long after their admission still count in daily admissions.
-ADMISSION_LATENESS = "200 days"
 
 
 def landing_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -94,15 +92,10 @@ def daily_admissions(spark: SparkSession, landing: str, out: str, checkpoint: st
                      continuous: bool = False) -> DataFrame:
     """Running count of distinct stays per (hospital, admission_date).
 
-    Event time is the admission date; the watermark lets rows arriving up to
-    ADMISSION_LATENESS after admission count, and bounds the dedup state.
+    A stay counts however late it arrives: there is no watermark, and the state
+    store keeps every stay_id seen.
     """
-    stays = (
-        landing_stream(spark, landing, STAY_SCHEMA)
-        .withColumn("admit_ts", F.col("admission_date").cast("timestamp"))
-        .withWatermark("admit_ts", ADMISSION_LATENESS)
-        .dropDuplicates(["stay_id", "admit_ts"])
-    )
+    stays = landing_stream(spark, landing, STAY_SCHEMA).dropDuplicates(["stay_id"])
     counts = stays.groupBy("hospital", "admission_date").agg(F.count(F.lit(1)).alias("admissions"))
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -102,7 +102,18 @@ def test_features_and_transform_job(spark, sf001, scratch_dir):
 
     feats = transform_job.build_stay_features(spark, sf001)
     assert "age_los_interaction" in feats.columns and "readmitted_30_days" in feats.columns
-    onehot = [c for c in feats.columns if c.startswith("hospital_")]
-    assert onehot and all(set(r) <= {0, 1} for r in feats.select(*onehot[:3]).collect())
+    rows = feats.select("hospital", "one_hot").collect()
+    smallest = min(r.hospital for r in rows if r.hospital is not None)
+    for r in rows:
+        own = {k: v for k, v in r.one_hot.items() if k.startswith("hospital_")}
+        assert own == ({} if r.hospital in (None, smallest) else {f"hospital_{r.hospital}": 1})
     audit = transform_job.run_transform(spark, sf001, out_root=scratch_dir + "/out", at=AT).collect()
     assert {r["dataset"] for r in audit} >= {"hospital_stays", "merged_data", "ml_features"}
+
+
+def test_wide_text_columns_keep_all_indicators(spark):
+    from carepath.plans import transform_job
+
+    rows = [(f"v{i:04}", "a", f"p{i}") for i in range(1000)] + [(None, "b", "p")]
+    found = transform_job.one_hot_columns(spark.createDataFrame(rows, "hospital string, gender string, patient_id string")).collect()
+    assert [r.one_hot for r in found] == [{}] + [{f"hospital_v{i:04}": 1} for i in range(1, 1000)] + [{}]

@@ -204,3 +204,25 @@ def test_approximate_knn_agrees_with_exact(spark, sf01):
     a_exact, _, _ = metrics.roc_auc_value(neighbors.knn_exact(tr, te), score="probability")
     a_approx, _, _ = metrics.roc_auc_value(approx, score="probability")
     assert abs(a_exact - a_approx) < 0.1
+
+
+def test_search_fit_ranks_like_mllib(spark):
+    """A fit of the settings search and MLlib's boosting reach the same held-out AUC."""
+    import numpy as np
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from carepath.ml import boosting_grid
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(1500, 6)).astype("float32")
+    label = (x[:, 0] + x[:, 1] * x[:, 2] + rng.normal(size=1500) > 0).astype(float)
+    rows = spark.createDataFrame([(a.tolist(), b) for a, b in zip(x, label.tolist())], "x array<double>, label double")
+    rows = rows.select("label", array_to_vector("x").alias("features")).coalesce(1).cache()
+    fit_rows, held = rows.limit(1000), rows.subtract(rows.limit(1000))
+    found = boosting_grid.search([(1, fit_rows, held)], [0.1], [3], [20, 50])
+    model = GBTClassifier(maxIter=50, maxDepth=3, stepSize=0.1).fit(fit_rows)
+    scored = model.transform(held).select("label", vector_to_array("probability")[1].alias("p")).toPandas()
+    expected = boosting_grid.area_under_curve(scored.label.to_numpy(), scored.p.to_numpy())
+    assert set(found) == {(20, 0.1, 3, 1), (50, 0.1, 3, 1)}
+    assert abs(found[50, 0.1, 3, 1] - expected) < 0.03 and expected > 0.75

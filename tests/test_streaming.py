@@ -100,3 +100,15 @@ def test_patient_updates_equal_batch_upsert(spark, request, folder, scratch_dir)
     want = loading.upsert_patients(pats, updates, dt.datetime(2030, 1, 1)).table
     cols = ["patient_id", *loading.PATIENT_COLUMNS]
     _same(got.select(*cols), want.select(*cols))
+
+
+def test_late_stays_count_in_daily_admissions(spark, odd, scratch_dir, monkeypatch):
+    """A stay that arrives 194 days late counts although newer ones came in earlier micro-batches."""
+    monkeypatch.setattr(jobs, "FILES_PER_TRIGGER", 1)
+    row = read_table(spark, odd, "hospital_stays").where(F.col("stay_id").isNotNull()).limit(1)
+    for i, (stay, day) in enumerate([("s1", "2024-01-01"), ("s2", "2024-12-31"), ("s3", "2024-01-01")]):
+        arrived = row.withColumns({"stay_id": F.lit(stay), "hospital": F.lit("h"), "admission_date": F.lit(day).cast("date"),
+                                   "received_at": F.lit("2024-07-13").cast("timestamp_ntz")})
+        arrived.write.parquet(f"{scratch_dir}/landing/arrival_{i}")
+    daily = jobs.daily_admissions(spark, f"{scratch_dir}/landing/*", f"{scratch_dir}/daily", f"{scratch_dir}/ck")
+    assert {str(r.admission_date): r.admissions for r in daily.collect()} == {"2024-01-01": 2, "2024-12-31": 1}
