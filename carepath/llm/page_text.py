@@ -163,7 +163,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
     read = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), host.alias("host"))
-    templates = host_templates(read.select("host", "page_id", "html"))
+    # A table of its own, so that Spark can split a host with very many pages in the join.
+    templates = cut_lineage(host_templates(read.select("host", "page_id", "html")))
     return read.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         _extracted, "page_id long, url string, text string, n_chars long"
     )

@@ -138,7 +138,8 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     counts = with_measures(cut_lineage(text_counts(documents)))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    sample = labelled_sample(counts.where(~base_failed), labels, SAMPLE_ROWS).select("quality", *MEASURES).toPandas()
+    sample = labelled_sample(counts.where(~base_failed), labels, SAMPLE_ROWS).select("quality", *MEASURES)
+    sample = cut_lineage(sample).toPandas()  # else every task would send its own sample to the driver
     rules = learn_rules({m: sample[m].to_numpy(float) for m in MEASURES}, sample["quality"].to_numpy() == 0)
     return counts.withColumns({"base_failed": base_failed, "rule": rejected_by(rules)}).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -104,6 +104,7 @@ def mix(documents: DataFrame, domain: Column, weights: dict[tuple[str, ...], flo
     cuts = plan.join(firsts, list(LEVELS), "left").join(lasts, list(LEVELS), "left").select(
         *(F.col(x).alias(f"__{x}") for x in LEVELS), *(F.col(x).alias(f"__{x}") for x in ("whole", "steps", "end_step", "last"))
     )
+    cuts = cut_lineage(cuts)  # so that Spark can split a source with very many documents in the join
     drawn = documents.drop("epoch").withColumns(place).withColumn("__place", order).join(cuts, [f"__{x}" for x in LEVELS])
     own_step = F.floor((F.col("__place") / 2.0**64 + 0.5) * F.col("__steps"))
     partly = F.col("__end_step").isNotNull() & ((own_step < F.col("__end_step")) | (own_step == F.col("__end_step")) & F.coalesce(F.col("__place") <= F.col("__last"), F.lit(False)))
