@@ -64,7 +64,7 @@ def approx_length_of_stay_quantiles(
     spark: SparkSession, data_dir: str, probs=(0.5, 0.9, 0.99)
 ) -> DataFrame:
     """Length-of-stay quantiles with rank error at most 1/10000 of the rows."""
-    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays)
+    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays, "admission_date", "discharge_date")
     lengths = stays.select(days_between("discharge_date", "admission_date").alias("len")).where(
         F.col("len").isNotNull()
     )

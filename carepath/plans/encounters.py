@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.functions.values import combine_key, condition_category, parse_number, readmission_label
-from carepath.sources.tables import Feeds, broadcast_if_small
+from carepath.sources.tables import Feeds
 
 LAB_TESTS = ["glucose_test", "a1c_test"]
+GRID_PARTS = 32
 
 
 def labelled(records: DataFrame) -> DataFrame:
@@ -51,19 +52,16 @@ def rate_by_lab_result(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _grid(rows: DataFrame, a: str, b: str, max_values: int = 10_000) -> DataFrame:
-    """Every combination of the distinct values of two category columns.
+def _grid(rows: DataFrame, a: str, b: str) -> DataFrame:
+    """Every combination of the distinct values of two columns.
 
-    The distinct values of ``b`` are a short category list; they are read
-    after a checked bound and attached to each distinct ``a`` as a literal
-    array, so no row-level product is formed.
+    The values of ``b`` are dealt to GRID_PARTS parts and each value of ``a``
+    meets every part, so that the grid is built by an ordinary join in many
+    tasks, however many values there are.
     """
-    right = rows.select(b).distinct()
-    values = [r[0] for r in right.limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{b} has more than {max_values} distinct values; not a category column")
-    lits = F.array(*[F.lit(v) for v in sorted(values)]) if values else F.array().cast("array<string>")
-    return rows.select(a).distinct().withColumn(b, F.explode(lits))
+    left = rows.select(a).distinct().withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(GRID_PARTS - 1))))
+    right = rows.select(b).distinct().withColumn("_part", F.pmod(F.hash(b), F.lit(GRID_PARTS)))
+    return left.join(right, "_part").select(a, b)
 
 
 def medication_change_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +124,7 @@ def top_drug_effectiveness(spark: SparkSession, data_dir: str, n: int = 10) -> D
         meds.select("medication_id", "medication_name")
         .join(F.broadcast(top.select("medication_name")), "medication_name", "left_semi")
         .join(f.medication_drugs.select("medication_id", "drug_id"), "medication_id")
-        .join(broadcast_if_small(scores), "drug_id")
+        .join(scores, "drug_id")
         .groupBy("medication_name")
         .agg(F.avg("eff").alias("mean_effectiveness"))
     )

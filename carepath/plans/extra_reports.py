@@ -23,7 +23,7 @@ REPEAT_MIN_READMISSIONS = 3
 def readmission_rate_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-day readmission rate (0 to 30 days after the previous discharge) per
     hospital, names matched up to case and outer spaces."""
-    hist = stays_with_history(Feeds(spark, data_dir).hospital_stays)
+    hist = stays_with_history(Feeds(spark, data_dir).hospital_stays, "hospital")
     return (
         hist.where(F.col("hospital").isNotNull())
         .groupBy(F.lower(F.trim("hospital")).alias("hospital"))
@@ -36,7 +36,7 @@ def readmission_rate_by_hospital(spark: SparkSession, data_dir: str) -> DataFram
 def billing_by_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per admission type and 30-day flag: stays with a billing amount, mean,
     and exact interpolated quartiles of billing_amount."""
-    hist = stays_with_history(Feeds(spark, data_dir).hospital_stays)
+    hist = stays_with_history(Feeds(spark, data_dir).hospital_stays, "admission_type", "billing_amount")
     rows = hist.where(F.col("admission_type").isNotNull() & F.col("billing_amount").isNotNull()).select(
         "admission_type", "readmitted_30_days", F.col("billing_amount").cast("double").alias("v"))
     groups = rows.groupBy("admission_type", "readmitted_30_days").agg(

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from carepath.functions.values import parse_number, rate
 from carepath.operators.history import stay_history, thirty_day_labels
 from carepath.sources import snapshots
-from carepath.sources.tables import Feeds, broadcast_if_small, distinct_stays, run_dir
+from carepath.sources.tables import Feeds, distinct_stays, run_dir
 
 RESULT_FIELDS = [
     "facility_name", "facility_id", "state", "measure_name", "number_of_discharges",
@@ -110,7 +110,7 @@ def observed_vs_expected(stays: DataFrame, facilities: DataFrame) -> DataFrame:
     Stays are first reduced to one row per normalised hospital name, so the
     large hospital never meets the facility table as individual rows.
     """
-    hist = thirty_day_labels(stay_history(distinct_stays(stays)))
+    hist = thirty_day_labels(stay_history(distinct_stays(stays, "patient_id", "admission_date", "discharge_date", "hospital")))
     per_name = (
         hist.where(F.col("hospital").isNotNull())
         .groupBy(F.lower(F.trim("hospital")).alias("_name"))
@@ -122,8 +122,7 @@ def observed_vs_expected(stays: DataFrame, facilities: DataFrame) -> DataFrame:
         F.avg("expected_readmission_rate").alias("expected_rate"),
     ).withColumn("_name", F.lower(F.trim("facility_name")))
     return (
-        broadcast_if_small(fac)
-        .join(per_name, "_name")
+        fac.join(per_name, "_name")
         .select(
             "facility_id",
             "facility_name",

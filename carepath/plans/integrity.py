@@ -104,7 +104,7 @@ def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphans(child: DataFrame, child_table: str, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-NULL key has no parent (exact match), via an anti join."""
     child_id = child.columns[0]
-    keys = parent.select(F.col(pk).alias("_pk")).distinct()
+    keys = parent.select(F.col(pk).alias("_pk"))
     return (
         child.where(F.col(fk).isNotNull())
         .join(keys, F.col(fk) == F.col("_pk"), "left_anti")

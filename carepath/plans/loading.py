@@ -18,7 +18,7 @@ from carepath.operators.history import stay_history
 from carepath.operators.upsert import last_per_key, merge_upsert
 from carepath.plans.integrity import LENGTH_LIMITS
 from carepath.sources import snapshots
-from carepath.sources.tables import Feeds, broadcast_if_small, distinct_stays, run_dir
+from carepath.sources.tables import Feeds, distinct_stays, run_dir
 
 PATIENT_COLUMNS = [
     "patient_name", "age", "gender", "blood_type", "race", "marital_status", "language",
@@ -60,11 +60,7 @@ def validate_patient_batches(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = updates.withColumn(
         "reasons", _reasons(PATIENT_REQUIRED, LENGTH_LIMITS["patients"], updates.columns)
     )
-    # One batch may hold a large share of the feed; the (small) set of bad
-    # batch ids is broadcast after a size check so the rows are not shuffled by it.
-    bad_batches = broadcast_if_small(
-        checked.where(F.size("reasons") > 0).select("batch_id").distinct()
-    )
+    bad_batches = checked.where(F.size("reasons") > 0).select("batch_id").distinct()
     accepted = checked.join(bad_batches, "batch_id", "left_anti").drop("reasons")
     rejected = checked.join(bad_batches, "batch_id", "left_semi").withColumn(
         "reasons",

@@ -30,13 +30,13 @@ STAY_NUMBERS = ["length_of_stay", "n_outpatient", "n_inpatient", "n_emergency",
 
 def stay_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct stay with its place in the patient's history and 30-day labels."""
-    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays)
+    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays, "patient_id", "admission_date", "discharge_date")
     return thirty_day_labels(stay_history(stays)).select(*HISTORY_COLUMNS)
 
 
 def readmission_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays per distinct gap (days from the previous discharge), negatives included."""
-    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays)
+    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays, "patient_id", "admission_date", "discharge_date")
     return (
         stay_history(stays)
         .where(F.col("days_since_last_discharge").isNotNull())
@@ -47,7 +47,7 @@ def readmission_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_of_stay_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays whose stored length disagrees with the dates, or whose dates are impossible."""
-    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays)
+    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays, "admission_date", "discharge_date", "length_of_stay")
     computed = days_between("discharge_date", "admission_date")
     stored = F.col("length_of_stay")
     reason = (
@@ -93,7 +93,7 @@ def describe_numbers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def describe_stay_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the numeric stay columns."""
-    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays).select(*STAY_NUMBERS).persist()
+    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays, *STAY_NUMBERS).select(*STAY_NUMBERS).persist()
     try:
         # describe_numbers reads its statistics eagerly; the result is small.
         return describe_numbers(stays, STAY_NUMBERS)
@@ -132,7 +132,7 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int = 20) -> DataFr
 
 def length_of_stay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty equal-width bins of the length computed from the dates."""
-    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays)
+    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays, "admission_date", "discharge_date")
     lengths = stays.select(days_between("discharge_date", "admission_date").alias("length"))
     return equal_width_histogram(lengths, "length", 20)
 
@@ -144,7 +144,7 @@ def _top_n(df: DataFrame, n: int, order, rank_name: str = "rank") -> DataFrame:
 
 def longest_stay_hospitals(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n hospitals with the longest mean computed length of stay."""
-    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays)
+    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays, "hospital", "admission_date", "discharge_date")
     grouped = (
         stays.where(F.col("hospital").isNotNull())
         .groupBy("hospital")
@@ -158,7 +158,7 @@ def longest_stay_hospitals(spark: SparkSession, data_dir: str, n: int = 10) -> D
 
 def top_medical_conditions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n most frequent medical conditions among distinct stays."""
-    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays)
+    stays = distinct_stays(Feeds(spark, data_dir).hospital_stays, "medical_condition")
     grouped = (
         stays.where(F.col("medical_condition").isNotNull())
         .groupBy("medical_condition")

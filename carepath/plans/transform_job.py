@@ -30,9 +30,9 @@ def merge_datasets(stays: DataFrame, records: DataFrame, suffix: str = "_readmis
     right_cols = [c for c in right.columns if c != "patient_id"]
     r = right.withColumnRenamed("patient_id", "_rpid")
     matched = stays.join(r, stays["patient_id"] == r["_rpid"], "left").drop("_rpid")
-    unmatched = (
-        right.join(stays.select("patient_id").distinct(), "patient_id", "left_anti")
-    )
+    # Most records name no patient: they match no stay and skip the join.
+    named = right.where(F.col("patient_id").isNotNull())
+    unmatched = named.join(stays.select("patient_id"), "patient_id", "left_anti").unionByName(right.where(F.col("patient_id").isNull()))
     out_cols = ["patient_id"] + [c for c in stays.columns if c != "patient_id"] + right_cols
     return matched.select(*out_cols).unionByName(unmatched, allowMissingColumns=True).select(*out_cols)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 FEEDS = (
     "patients",
@@ -48,15 +47,16 @@ class Feeds:
         return self._cache[name]
 
 
-def distinct_stays(stays: DataFrame) -> DataFrame:
-    """One row per stay_id.
+def distinct_stays(stays: DataFrame, *columns: str) -> DataFrame:
+    """One row per stay_id, with stay_id and ``columns`` (default: every column).
 
-    Rows sharing a stay_id are identical re-sent copies, so removing
-    duplicate rows is exact.  A plain ``distinct`` is a hash aggregate with
-    map-side removal of copies (``dropDuplicates`` on the key would need a
-    sort-based aggregate to carry the other columns).
+    Rows sharing a stay_id are identical re-sent copies, so removing duplicate
+    rows is exact, whichever columns are asked for; the others are then neither
+    read nor shuffled.  A plain ``distinct`` is a hash aggregate with map-side
+    removal of copies (``dropDuplicates`` on the key would need a sort-based
+    aggregate to carry the other columns).
     """
-    return stays.distinct()
+    return (stays.select("stay_id", *columns) if columns else stays).distinct()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -90,11 +90,12 @@ def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast hint only behind a checked row bound; otherwise a normal join side."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    Written before a join, a side brings no partitioning of its own, so both
+    sides are exchanged there and adaptive execution can split a hot key.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
