@@ -8,6 +8,7 @@ reuse it neither recompute the split nor lose it with an executor.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from carepath.ml import boosting_grid, data, metrics, models, neighbors
 from carepath.ml.preprocess import feature_names, features_long, fit_preprocessor, save_preprocessor
 from carepath.sources import snapshots
-from carepath.sources.tables import Feeds, cut_lineage, run_dir
+from carepath.sources.tables import Feeds, cut_lineage, run_dir, written
 
 METRIC_NAMES = ("accuracy", "precision", "recall", "f1", "roc_auc")
 # Grid of the boosting search: stages, learning rate, depth.
@@ -73,20 +74,19 @@ def _save_and_report(spark: SparkSession, name: str, model, scored: DataFrame,
     snapshots.write_records(spark, [{"model": name, **m}], f"{root}/{name}_metrics")
 
 
-def fit_and_score(rows: DataFrame, name: str, **params):
-    """(fitted model, test scores) for one model name."""
+def fit_and_score(rows: DataFrame, name: str, prep: PipelineModel | None = None, **params):
+    """(fitted model, test scores) for one model name; ``prep`` is the preprocessing, if already fitted."""
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     if name == "calibrated_svm":
-        model = models.CalibratedSvm.fit(train, **params)
+        model = models.CalibratedSvm.fit(train, prep=prep, **params)
         return model, model.transform(test)
     if name in ("knn", "approx_knn"):
-        numeric, text = models.feature_columns(rows)
-        prep = fit_preprocessor(train, numeric, text)
+        prep = prep or fit_preprocessor(train, *models.feature_columns(rows))
         tr, te = prep.transform(train), prep.transform(test)
         scorer = neighbors.knn_exact if name == "knn" else neighbors.knn_approximate
         return prep, scorer(tr, te, **params)
-    model = models.fit_pipeline(train, name, **params)
+    model = models.fit_pipeline(train, name, prep, **params)
     return model, models.score_frame(model, test)
 
 
@@ -130,10 +130,10 @@ def score_saved_model(spark: SparkSession, data_dir: str, out_root: str | None =
     model = models.fit_pipeline(rows.where(F.col("split") == "train"), "logistic")
     path = f"{out_root or run_dir(spark, 'models')}/logistic_pipeline"
     model.write().save(path)
-    # Scoring uses only what was read back from storage, not the fitted object.
-    del model
-    reloaded = PipelineModel.load(path)
-    return models.score_frame(reloaded, rows)
+    # A fresh session knows only what was saved.
+    fresh = spark.newSession()
+    reloaded = PipelineModel.read().session(fresh).load(path)
+    return models.score_frame(reloaded, written(rows, "labelled", fresh))
 
 
 def training_folds(rows: DataFrame, folds: int = data.FOLDS) -> DataFrame:
@@ -142,23 +142,32 @@ def training_folds(rows: DataFrame, folds: int = data.FOLDS) -> DataFrame:
                        rows.sparkSession)
 
 
-def fold_aucs(folded: DataFrame, name: str, folds: int = data.FOLDS, **params) -> list[tuple[int, int, int, float]]:
-    """(fold, train_rows, test_rows, auc) of ``name``: fitted on the other folds, scored on each."""
+def prepared_folds(rows: DataFrame, folds: int = data.FOLDS) -> dict[int, tuple[DataFrame, PipelineModel]]:
+    """Per fold, the training rows split into those to fit and that fold, and the preprocessing fitted for it."""
+    folded = training_folds(rows, folds)
 
     def one(k: int):
-        fit_rows = folded.where(F.col("fold") != k).withColumn("split", F.lit("train"))
-        held = folded.where(F.col("fold") == k).withColumn("split", F.lit("test"))
-        _, scored = fit_and_score(fit_rows.unionByName(held), name, **params)
-        auc, p, n = metrics.roc_auc_value(scored, score="probability")
-        return k, fit_rows.count(), p + n, auc
+        split = folded.withColumn("split", F.when(F.col("fold") == k, "test").otherwise("train"))
+        return k, (split, fit_preprocessor(split.where("split = 'train'"), *models.feature_columns(split)))
 
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        return sorted(pool.map(one, range(1, folds + 1)))
+        return dict(pool.map(one, range(1, folds + 1)))
+
+
+def fold_auc(fold: tuple[DataFrame, PipelineModel], name: str, **params) -> tuple[int, float]:
+    """(held rows, AUC) of ``name`` on one prepared fold."""
+    _, scored = fit_and_score(fold[0], name, fold[1], **params)
+    auc, p, n = metrics.roc_auc_value(scored, score="probability")
+    return p + n, auc
 
 
 def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold stratified cross-validated AUC of the logistic model on the training split."""
-    res = fold_aucs(training_folds(split_records(spark, data_dir)), "logistic")
+    folds = prepared_folds(split_records(spark, data_dir))
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        found = list(pool.map(lambda fold: fold_auc(fold, "logistic"), folds.values()))
+    total = sum(held for held, _ in found)
+    res = [(k, total - held, held, auc) for k, (held, auc) in zip(folds, found)]
     aucs = [r[3] for r in res]
     mean = sum(aucs) / len(aucs)
     std = math.sqrt(sum((a - mean) ** 2 for a in aucs) / len(aucs))
@@ -175,20 +184,19 @@ def compare(rows: DataFrame, names=models.MODEL_NAMES, out_root: str | None = No
     Spark jobs; they run concurrently from a small thread pool.
     """
     spark = rows.sparkSession
-    folded = training_folds(rows)
+    parts = prepared_folds(rows)
+    train = rows.where("split = 'train'")
+    prep = fit_preprocessor(train, *models.feature_columns(train))
 
     def test_fit(name: str):
-        model, scored = fit_and_score(rows, name)
+        model, scored = fit_and_score(rows, name, prep)
         scored = cut_lineage(scored, spark)
         if out_root:
             _save_and_report(spark, name, model, scored, out_root)
         return metrics.holdout_metrics(scored)
 
     def fold_fit(name: str, k: int):
-        fit_rows = folded.where(F.col("fold") != k).withColumn("split", F.lit("train"))
-        held = folded.where(F.col("fold") == k).withColumn("split", F.lit("test"))
-        _, scored = fit_and_score(fit_rows.unionByName(held), name)
-        return metrics.roc_auc_value(scored, score="probability")[0]
+        return fold_auc(parts[k], name)[1]
 
     def guarded(fn, *args):
         try:
@@ -274,20 +282,22 @@ MODEL_GRIDS = {
 
 def grid_search_cv(rows: DataFrame, name: str, grid: dict | None = None) -> list[tuple[dict, float]]:
     """(parameters, mean 5-fold AUC) for every combination of ``grid`` (default
-    MODEL_GRIDS[name]), best first; ties keep grid order."""
-    import itertools
+    MODEL_GRIDS[name]), best first; ties keep grid order.
 
+    Preprocessing is fitted once per fold; the fits are independent Spark jobs.
+    """
     grid = grid or MODEL_GRIDS[name]
-    keys = list(grid)
-    folded = training_folds(rows)
-    out = []
-    for values in itertools.product(*[grid[k] for k in keys]):
-        params = {k: v for k, v in zip(keys, values) if v is not None}
-        if name == "decision_tree" or name == "random_forest":
-            params.setdefault("max_depth", 30 if name == "decision_tree" else 12)
-        aucs = [r[3] for r in fold_aucs(folded, name, **params)]
-        out.append((params, sum(aucs) / len(aucs)))
-    return sorted(out, key=lambda x: -x[1])
+    settings = [{k: v for k, v in zip(grid, values) if v is not None} for values in itertools.product(*grid.values())]
+    folds = prepared_folds(rows)
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        fits = [[pool.submit(fold_auc, fold, name, **params) for fold in folds.values()] for params in settings]
+        means = [sum(fit.result()[1] for fit in of_setting) / len(folds) for of_setting in fits]
+    return sorted(zip(settings, means), key=lambda found: -found[1])
+
+
+def tuned_settings(rows: DataFrame, name: str) -> dict:
+    """The best settings of any model by cross-validation."""
+    return grid_search(rows)[1] if name == "gradient_boosting" else grid_search_cv(rows, name)[0][0]
 
 
 def grid_search_tuning(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -337,23 +347,43 @@ def top_coefficients(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
     return _ranked(spark, list(zip(names, map(float, coef))), "coefficient", n, lambda x: (-abs(x[1]), x[0]))
 
 
+def diagnostics(name: str, model, scored: DataFrame) -> DataFrame:
+    """(model, metric, item, value): importances or coefficients by feature, and the ROC curve.
+
+    A ROC point has its false positive rate as item and the true positive rate as value.
+    """
+    spark = scored.sparkSession
+    last = model.stages[-1] if isinstance(model, PipelineModel) else None
+    weights = []
+    for metric, attribute in (("importance", "featureImportances"), ("coefficient", "coefficients")):
+        if hasattr(last, attribute):
+            values = getattr(last, attribute).toArray()
+            weights += [(name, metric, feature, float(value)) for feature, value in zip(feature_names(model), values)]
+    points = metrics.roc_curve(scored, score="probability").select(
+        F.lit(name).alias("model"), F.lit("roc").alias("metric"), F.col("fpr").cast("string").alias("item"), F.col("tpr").alias("value"))
+    return spark.createDataFrame(weights, "model string, metric string, item string, value double").unionByName(points)
+
+
 def run_modeling(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                 at: dt.datetime | None = None) -> DataFrame:
-    """Whole modelling job: roles, split, seven classifiers compared, tuning of
-    the best tree ensemble, diagnostics, and a JSON report.  Returns the
-    comparison table with the tuning rows appended."""
+                 at: dt.datetime | None = None, names=models.MODEL_NAMES) -> DataFrame:
+    """Whole modelling job: roles, split, the classifiers ``names`` compared, the best one
+    tuned, its diagnostics, and a JSON report, which is also returned."""
     root = out_root or run_dir(spark, "modeling")
     at = at or dt.datetime.now().replace(microsecond=0)
     rows = split_records(spark, data_dir)
-    comparison = compare(rows, out_root=root)
-    _, best = grid_search(rows)
-    model, tuned = fit_and_score(rows, "gradient_boosting", **best)
-    _save_and_report(spark, "gradient_boosting_tuned", model, cut_lineage(tuned, spark), root)
-    m = metrics.holdout_metrics(tuned)
-    extra = spark.createDataFrame(
-        [("gradient_boosting_tuned", k, v, False, None) for k, v in m.items()],
-        "model string, metric string, value double, is_best boolean, error string",
+    comparison = compare(rows, names, root)
+    best = comparison.where("is_best").first()["model"]
+    settings = tuned_settings(rows, best)
+    model, tuned = fit_and_score(rows, best, **settings)
+    name, tuned = f"{best}_tuned", cut_lineage(tuned, spark)
+    _save_and_report(spark, name, model, tuned, root)
+    extra = [(name, k, None, v) for k, v in metrics.holdout_metrics(tuned).items()]
+    extra += [(name, "setting", k, float(v)) if isinstance(v, (int, float)) else (name, "setting", f"{k}={v}", None) for k, v in settings.items()]
+    extra += [(column, "role", role, float(position)) for column, position, role in data.feature_roles(Feeds(spark, data_dir).readmission_records)]
+    report = comparison.unionByName(
+        spark.createDataFrame(extra, "model string, metric string, item string, value double").unionByName(diagnostics(name, model, tuned)),
+        allowMissingColumns=True,
     )
-    report = comparison.unionByName(extra)
+    report = cut_lineage(report, spark)
     snapshots.write_report(report, f"{root}/{snapshots.snapshot_name('modeling_report', at)}")
     return report

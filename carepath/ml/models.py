@@ -60,7 +60,7 @@ def make_classifier(name: str, n_train: int, **params):
     if name == "random_forest":
         return RandomForestClassifier(numTrees=params.get("n_estimators", 100), impurity="gini",
                                       featureSubsetStrategy="sqrt", bootstrap=True,
-                                      maxDepth=params.get("max_depth", 12),
+                                      maxDepth=params.get("max_depth", 30),
                                       minInstancesPerNode=params.get("min_leaf", 1), seed=SEED)
     if name == "gradient_boosting":
         return GBTClassifier(lossType="logistic", maxIter=params.get("n_estimators", 100),
@@ -98,10 +98,9 @@ def training_input(features: DataFrame) -> tuple[DataFrame, int]:
     return features.coalesce(parts).persist(), n
 
 
-def fit_pipeline(train: DataFrame, name: str, **params) -> PipelineModel:
-    """Preprocessing fitted on ``train`` followed by the fitted classifier."""
-    numeric, text = feature_columns(train)
-    prep = fit_preprocessor(train, numeric, text)
+def fit_pipeline(train: DataFrame, name: str, prep: PipelineModel | None = None, **params) -> PipelineModel:
+    """Preprocessing (``prep``, by default fitted on ``train``) followed by the fitted classifier."""
+    prep = prep or fit_preprocessor(train, *feature_columns(train))
     features, n = training_input(prep.transform(train).select("features", "label"))
     clf = make_classifier(name, n, **params).setLabelCol("label").setFeaturesCol("features")
     fitted = clf.fit(features)
@@ -143,12 +142,12 @@ class CalibratedSvm:
 
     @classmethod
     def fit(cls, train: DataFrame, c: float = 1.0, components: int = 300, folds: int = 3,
-            seed: int = SEED, kernel: str = "rbf", gamma: str | float = "scale") -> "CalibratedSvm":
+            seed: int = SEED, kernel: str = "rbf", gamma: str | float = "scale",
+            prep: PipelineModel | None = None) -> "CalibratedSvm":
         """``kernel`` 'rbf' or 'linear'; ``gamma`` 'scale' (1 / (features x
         variance)), 'auto' (1 / features) or a number."""
-        numeric, text = feature_columns(train)
-        prep = fit_preprocessor(train, numeric, text)
-        feats = prep.transform(train).select("record_id", "label", "features").persist()
+        prep = prep or fit_preprocessor(train, *feature_columns(train))
+        feats, _ = training_input(prep.transform(train).select("record_id", "label", "features"))
         p = len(feature_names(prep))
         if gamma == "scale":
             var = feats.select(F.explode(vector_to_array("features")).alias("v")).agg(

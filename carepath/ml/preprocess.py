@@ -6,9 +6,10 @@ filled column (0 when the deviation is 0).  Text columns: NULL takes the
 training mode, then one 0/1 feature per value seen in training
 (``<column>=<value>``); a value never seen in training is 0 everywhere.
 
-The fitted state is a ``PipelineModel`` of a ``SQLTransformer`` (the
-statistics are constants in one projection, so scoring is pure whole-stage
-code) and a ``VectorAssembler``; it saves and loads with MLlib's own format.
+The fitted state is a ``PipelineModel``: a ``SQLTransformer`` with the
+statistics as constants, an index and one-hot encoding of the text columns, and
+a ``VectorAssembler``.  Vectors are sparse where that is shorter, so a text
+column may have any number of values.
 """
 
 from __future__ import annotations
@@ -16,16 +17,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepath.operators.quantiles import exact_medians, modes
 
-# A text column with more training values than this is not expanded into
-# indicator features (it would be an identifier, not a category).
-MAX_CATEGORY_VALUES = 5000
-
 
 def _sql_str(v: str) -> str:
     return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -48,24 +46,6 @@ def default_feature_columns(df: DataFrame, exclude: Sequence[str] = ()) -> tuple
     return numeric, text
 
 
-def category_values(df: DataFrame, cols: Sequence[str], fills: dict) -> dict[str, list[str]]:
-    """Distinct (filled) values per text column, bounded per column."""
-    packed = F.array(*[
-        F.struct(F.lit(c).alias("c"),
-                 F.coalesce(F.col(c).cast("string"), F.lit(fills.get(c))).alias("v"))
-        for c in cols
-    ])
-    pairs = df.select(F.inline(packed)).where(F.col("v").isNotNull()).distinct()
-    sizes = {r["c"]: r["n"] for r in pairs.groupBy("c").count().withColumnRenamed("count", "n").collect()}
-    wide = [c for c, n in sizes.items() if n > MAX_CATEGORY_VALUES]
-    if wide:
-        raise ValueError(f"text columns {wide} have more than {MAX_CATEGORY_VALUES} values")
-    out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in pairs.collect():
-        out[r["c"]].append(r["v"])
-    return {c: sorted(v) for c, v in out.items()}
-
-
 def fit_preprocessor(train: DataFrame, numeric: Sequence[str], text: Sequence[str],
                      output: str = "features") -> PipelineModel:
     """Fit the statistics on ``train`` and return the scoring pipeline."""
@@ -78,36 +58,31 @@ def fit_preprocessor(train: DataFrame, numeric: Sequence[str], text: Sequence[st
     for c in numeric:
         aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
     row = filled.agg(*aggs).first() if numeric else None
-    mode = modes(train, text)
-    vocab = category_values(train, text, mode)
-    exprs, names = [], []
-    # Feature columns are positional (values may differ only in case, which
-    # Spark column names do not distinguish); the names travel in the alias
-    # list kept beside the model.
-    for c in numeric:
+    # A column without any training value has no feature.
+    mode = {c: v for c, v in modes(train, text).items() if v is not None}
+    exprs = [_ident(c) for c in train.columns if c not in numeric and c not in text]
+    for i, c in enumerate(numeric):
         m, s = row[f"m_{c}"], row[f"s_{c}"]
         x = f"COALESCE(CAST({_ident(c)} AS DOUBLE), {med[c]!r})" if med[c] is not None else f"CAST({_ident(c)} AS DOUBLE)"
         e = f"({x} - {m!r}) / {s!r}" if s else f"CASE WHEN {x} IS NULL THEN NULL ELSE 0.0 END"
-        exprs.append(f"{e} AS {FEATURE_PREFIX}{len(names)}")
-        names.append(c)
-    for c in text:
-        filled_c = f"CAST({_ident(c)} AS STRING)"
-        if mode.get(c) is not None:
-            filled_c = f"COALESCE({filled_c}, {_sql_str(mode[c])})"
-        for v in vocab[c]:
-            exprs.append(f"CASE WHEN {filled_c} = {_sql_str(v)} THEN 1.0 ELSE 0.0 END AS {FEATURE_PREFIX}{len(names)}")
-            names.append(f"{c}={v}")
-    keep = [c for c in train.columns if c not in numeric and c not in text]
-    statement = "SELECT " + ", ".join([_ident(c) for c in keep] + exprs) + " FROM __THIS__"
-    sql = SQLTransformer(statement=statement)
-    cols = [f"{FEATURE_PREFIX}{i}" for i in range(len(names))]
-    assembler = VectorAssembler(inputCols=cols, outputCol=output, handleInvalid="keep")
-    model = PipelineModel(stages=[sql, assembler])
+        exprs.append(f"{e} AS _number_{i}")
+    exprs += [f"COALESCE(CAST({_ident(c)} AS STRING), {_sql_str(v)}) AS _text_{i}" for i, (c, v) in enumerate(mode.items())]
+    stages = [SQLTransformer(statement=f"SELECT {', '.join(exprs)} FROM __THIS__")]
+    names, inputs = list(numeric), [f"_number_{i}" for i in range(len(numeric))]
+    if mode:
+        texts, indexes, flags = ([f"_{kind}_{i}" for i in range(len(mode))] for kind in ("text", "index", "flags"))
+        # Values unseen in training share one more index, which the encoder leaves out.
+        indexer = StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc")
+        prepared = stages[0].transform(train)
+        indexer = indexer.fit(prepared)
+        stages += [indexer, OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=True).fit(indexer.transform(prepared))]
+        names += [f"{c}={v}" for c, values in zip(mode, indexer.labelsArray) for v in values]
+        inputs += flags
+    model = PipelineModel(stages=[*stages, VectorAssembler(inputCols=inputs, outputCol=output, handleInvalid="keep")])
     FEATURE_NAMES[model.uid] = names
     return model
 
 
-FEATURE_PREFIX = "_feature_"
 # Feature names of preprocessors fitted in this process, by model uid.
 FEATURE_NAMES: dict[str, list[str]] = {}
 
@@ -139,8 +114,6 @@ def load_preprocessor(path: str) -> PipelineModel:
 
 def features_long(model: PipelineModel, df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """(keys..., feature, value): one row per row and feature."""
-    names = feature_names(model)
-    wide = model.stages[0].transform(df)
-    packed = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(f"{FEATURE_PREFIX}{i}").alias("value"))
-                       for i, n in enumerate(names)])
-    return wide.select(*keys, F.inline(packed))
+    names = F.lit(feature_names(model))
+    rows = model.transform(df).select(*keys, F.posexplode(vector_to_array("features")).alias("_position", "_value"))
+    return rows.select(*keys, names[F.col("_position")].alias("feature"), F.when(~F.isnan("_value"), F.col("_value")).alias("value"))

@@ -90,12 +90,12 @@ def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a fresh shared folder and read back.
+def written(df: DataFrame, name: str, reader: SparkSession | None = None) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, by session ``reader`` if given.
 
     Written before a join, a side brings no partitioning of its own, so both
     sides are exchanged there and adaptive execution can split a hot key.
     """
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)

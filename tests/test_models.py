@@ -226,3 +226,21 @@ def test_search_fit_ranks_like_mllib(spark):
     expected = boosting_grid.area_under_curve(scored.label.to_numpy(), scored.p.to_numpy())
     assert set(found) == {(20, 0.1, 3, 1), (50, 0.1, 3, 1)}
     assert abs(found[50, 0.1, 3, 1] - expected) < 0.03 and expected > 0.75
+
+
+def test_text_column_of_any_width_keeps_every_value(spark):
+    from carepath.ml.preprocess import feature_names, fit_preprocessor
+
+    # Made-up codes, more than any list of categories would hold.
+    train = spark.range(6000).selectExpr("id AS record_id", "concat('code', id) AS c")
+    prep = fit_preprocessor(train, [], ["c"])
+    assert len(feature_names(prep)) == 6000
+    assert all(r.features.numNonzeros() == 1 for r in prep.transform(train.limit(20)).select("features").collect())
+
+
+def test_diagnostics_hold_coefficients_and_roc(spark):
+    model, scored = jobs.fit_and_score(_planted(spark, n=300).persist(), "logistic")
+    found = jobs.diagnostics("logistic", model, scored).toPandas()
+    assert set(found.metric) == {"coefficient", "roc"}
+    assert found[found.metric == "coefficient"].set_index("item").value["n_inpatient"] > 0
+    assert found[found.metric == "roc"].value.max() == 1
