@@ -3,16 +3,12 @@
 * distinct patients per hospital: a HyperLogLog++ sketch per hospital, with
   small hospitals (where a sketch is not exact) recounted exactly;
 * length-of-stay quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* frequent diagnosis codes: a per-partition heavy-hitter summary, so only
-  candidate codes cross the shuffle.
+* frequent diagnosis codes: codes above a share of the rows, counted exactly,
+  since codes are few next to diagnoses.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,53 +75,15 @@ def approx_length_of_stay_quantiles(
     )
 
 
-def _heavy_hitters(share: float):
-    """Per partition: exact local counts, keeping codes above ``share`` of its rows.
+def frequent_items(df: DataFrame, col: str, support: float = 0.01) -> DataFrame:
+    """Non-NULL values holding at least ``support`` of all rows, with their row counts.
 
-    A dropped code has fewer than share * n_p rows in that partition, so summed
-    over partitions every kept estimate is short by less than share * N.
+    Counts are combined before the shuffle, so it carries one row per value and partition.
     """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        n = 0
-        for b in batches:
-            n += len(b)
-            counts.update(b["icd_code"].value_counts(dropna=True).to_dict())
-        keep = [(k, v) for k, v in counts.items() if v >= share * n]
-        yield pd.DataFrame(
-            {
-                "icd_code": [k for k, _ in keep] + [None],
-                "local_rows": [v for _, v in keep] + [0],
-                "partition_rows": [0] * len(keep) + [n],
-            }
-        )
-
-    return run
-
-
-def frequent_items(
-    df: DataFrame, col: str, support: float = 0.01, error: float = 0.001
-) -> DataFrame:
-    """Values with at least ``support`` of the rows, each estimated within
-    ``error`` of the row count (never over).  Reports values whose estimate
-    reaches ``support - error``, so none below that true share appears."""
-    summaries = df.select(F.col(col).alias("icd_code")).mapInPandas(
-        _heavy_hitters(error), "icd_code string, local_rows long, partition_rows long"
-    )
-    summed = (
-        summaries.groupBy("icd_code")
-        .agg(F.sum("local_rows").alias("estimated_rows"), F.sum("partition_rows").alias("n"))
-        .persist()
-    )
-    total = summed.agg(F.sum("n")).first()[0] or 0
-    return (
-        summed.where(F.col("icd_code").isNotNull())
-        .where(F.col("estimated_rows") >= F.lit((support - error) * total))
-        .select(F.col("icd_code").alias(col), F.col("estimated_rows").cast("long"))
-    )
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("estimated_rows"))
+    return counts.where(F.col("estimated_rows") >= F.lit(support * df.count()))
 
 
 def approx_frequent_diagnosis_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Diagnosis codes holding at least one percent of the rows, with estimated counts."""
+    """Diagnosis codes holding at least one percent of the rows, with their counts."""
     return frequent_items(Feeds(spark, data_dir).diagnoses, "icd_code")

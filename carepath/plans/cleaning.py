@@ -24,7 +24,7 @@ from carepath.functions.values import (
 from carepath.operators.history import stay_history
 from carepath.operators.quantiles import impute_median, impute_mode, standardize
 from carepath.sources import snapshots
-from carepath.sources.tables import Feeds, distinct_stays, run_dir
+from carepath.sources.tables import Feeds, distinct_stays, run_dir, written
 
 STAY_NUMERIC = ["length_of_stay", "n_outpatient", "n_inpatient", "n_emergency", "billing_amount"]
 STAY_TEXT = [
@@ -87,7 +87,7 @@ def clean_stays(stays: DataFrame) -> tuple[DataFrame, Audit]:
     Keys and dates are never imputed.
     """
     audit = Audit("hospital_stays")
-    base = distinct_stays(stays).persist()
+    base = written(distinct_stays(stays), "distinct-stays")
     audit.rows_before = stays.count()
     audit.steps.append("dropped repeated stay rows")
     audit.filled = _null_counts(base, STAY_NUMERIC + STAY_TEXT)
@@ -105,12 +105,11 @@ def clean_readmission_records(records: DataFrame) -> tuple[DataFrame, Audit]:
     """Impute numbers (exact median, to double) and text (mode), then label-encode
     text columns with fewer than ENCODE_BELOW distinct values."""
     audit = Audit("readmission_records")
-    base = records.persist()
-    audit.rows_before = audit.rows_after = base.count()
-    text = [c for c in RECORD_TEXT if c in base.columns]
-    numeric = [c for c in RECORD_NUMERIC if c in base.columns]
-    audit.filled = _null_counts(base, numeric + text)
-    filled, _ = impute_median(base, numeric)
+    audit.rows_before = audit.rows_after = records.count()
+    text = [c for c in RECORD_TEXT if c in records.columns]
+    numeric = [c for c in RECORD_NUMERIC if c in records.columns]
+    audit.filled = _null_counts(records, numeric + text)
+    filled, _ = impute_median(records, numeric)
     filled, _ = impute_mode(filled, text)
     audit.steps += ["filled missing numbers with the exact median",
                     "filled missing text with the most frequent value"]
@@ -150,7 +149,7 @@ def label_encode(df: DataFrame, cols, below: int = ENCODE_BELOW) -> DataFrame:
 def clean_drug_ratings(drugs: DataFrame) -> tuple[DataFrame, Audit]:
     """Scores parsed (regex-guarded), median-filled and z-scored; text mode-filled."""
     audit = Audit("drug_ratings")
-    parsed = drugs.withColumns({c: parse_number(c) for c in DRUG_SCORES}).persist()
+    parsed = drugs.withColumns({c: parse_number(c) for c in DRUG_SCORES})
     audit.rows_before = audit.rows_after = parsed.count()
     audit.filled = _null_counts(parsed, DRUG_SCORES + DRUG_TEXT)
     out, _ = impute_median(parsed, DRUG_SCORES)
@@ -224,9 +223,14 @@ def clean_drug_ratings_job(spark: SparkSession, data_dir: str, out_root: str | N
 
 def enrich_drug_ratings_job(spark: SparkSession, data_dir: str, out_root: str | None = None,
                             at: dt.datetime | None = None) -> DataFrame:
-    """Enriched drugs, written beside the cleaned drug snapshot."""
-    out_root = out_root or run_dir(spark, "processed")
+    """Enriched drugs, written beside the cleaned drug snapshot.
+
+    Without ``out_root`` the output folder is new, so the cleaned snapshot is written there too.
+    """
     at = at or dt.datetime.now().replace(microsecond=0)
+    if out_root is None:
+        out_root = run_dir(spark, "processed")
+        clean_drug_ratings_job(spark, data_dir, out_root, at)
     path = snapshots.write_snapshot(
         enrich_drug_ratings(Feeds(spark, data_dir).drug_ratings), out_root, "drug_ratings_enriched", at
     )

@@ -59,11 +59,11 @@ def parse_facility_pages(feed: DataFrame) -> DataFrame:
         "measure_name",
         F.trim("facility_name").alias("facility_name"),
         "state",
-        parse_number("number_of_discharges").cast("int").alias("number_of_discharges"),
+        parse_number("number_of_discharges").try_cast("int").alias("number_of_discharges"),
         parse_number("excess_readmission_ratio").alias("excess_readmission_ratio"),
         parse_number("predicted_readmission_rate").alias("predicted_readmission_rate"),
         parse_number("expected_readmission_rate").alias("expected_readmission_rate"),
-        parse_number("number_of_readmissions").cast("int").alias("number_of_readmissions"),
+        parse_number("number_of_readmissions").try_cast("int").alias("number_of_readmissions"),
         _date("start_date").alias("start_date"),
         _date("end_date").alias("end_date"),
         "footnote",

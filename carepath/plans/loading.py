@@ -18,7 +18,7 @@ from carepath.operators.history import stay_history
 from carepath.operators.upsert import last_per_key, merge_upsert
 from carepath.plans.integrity import LENGTH_LIMITS
 from carepath.sources import snapshots
-from carepath.sources.tables import Feeds, distinct_stays, run_dir
+from carepath.sources.tables import Feeds, distinct_stays, run_dir, written
 
 PATIENT_COLUMNS = [
     "patient_name", "age", "gender", "blood_type", "race", "marital_status", "language",
@@ -80,10 +80,10 @@ class LoadResult:
 
 def upsert_patients(patients: DataFrame, updates: DataFrame, at: dt.datetime) -> LoadResult:
     """Validate the change feed and merge accepted updates into the register."""
-    conformed = conform_updates(updates).persist()
+    conformed = written(conform_updates(updates), "patient-updates")
     accepted, rejected = validate_patient_batches(conformed)
     latest = last_per_key(accepted, "patient_id", ["received_at", "update_id"], PATIENT_COLUMNS)
-    merged = merge_upsert(patients, latest, "patient_id", PATIENT_COLUMNS, at).persist()
+    merged = written(merge_upsert(patients, latest, "patient_id", PATIENT_COLUMNS, at), "merged-patients")
     stats = merged.agg(F.count_if("_inserted").alias("ins")).first()
     table = merged.select("patient_id", *PATIENT_COLUMNS, "created_at", "updated_at")
     return LoadResult(table, rejected, conformed.count(), int(stats["ins"]), rejected.count())
@@ -92,7 +92,7 @@ def upsert_patients(patients: DataFrame, updates: DataFrame, at: dt.datetime) ->
 def validate_stays(stays: DataFrame, patients: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantined) distinct stays: admission date, registered patient, lengths."""
     distinct = distinct_stays(stays)
-    known = patients.select(F.col("patient_id").alias("_pid"), F.lit(True).alias("_known")).distinct()
+    known = written(patients.select(F.col("patient_id").alias("_pid"), F.lit(True).alias("_known")).distinct(), "patient-keys")
     checked = (
         distinct.join(known, distinct["patient_id"] == known["_pid"], "left")
         .withColumn(
@@ -105,13 +105,13 @@ def validate_stays(stays: DataFrame, patients: DataFrame) -> tuple[DataFrame, Da
         )
         .drop("_pid", "_known")
     )
+    checked = written(checked, "checked-stays")
     return checked.where(F.size("reasons") == 0).drop("reasons"), checked.where(F.size("reasons") > 0)
 
 
 def load_stays(stays: DataFrame, patients: DataFrame, at: dt.datetime) -> LoadResult:
     """Accepted distinct stays with history over accepted stays and audit times."""
     accepted, rejected = validate_stays(stays, patients)
-    accepted = accepted.persist()
     now = F.lit(at).cast("timestamp")
     table = stay_history(accepted.select(*STAY_COLUMNS)).withColumns(
         {"created_at": now, "updated_at": now}
@@ -123,7 +123,7 @@ def load_stays(stays: DataFrame, patients: DataFrame, at: dt.datetime) -> LoadRe
 
 def load_diagnoses(diagnoses: DataFrame, loaded_stays: DataFrame, at: dt.datetime) -> LoadResult:
     """Accepted diagnoses of loaded stays; a NULL primary flag becomes false."""
-    keys = loaded_stays.select(F.col("stay_id").alias("_sid"), F.lit(True).alias("_known")).distinct()
+    keys = written(loaded_stays.select(F.col("stay_id").alias("_sid"), F.lit(True).alias("_known")).distinct(), "stay-keys")
     checked = (
         diagnoses.join(keys, diagnoses["stay_id"] == keys["_sid"], "left")
         .withColumn(
@@ -135,8 +135,8 @@ def load_diagnoses(diagnoses: DataFrame, loaded_stays: DataFrame, at: dt.datetim
             ),
         )
         .drop("_sid", "_known")
-        .persist()
     )
+    checked = written(checked, "checked-diagnoses")
     now = F.lit(at).cast("timestamp")
     table = (
         checked.where(F.size("reasons") == 0)

@@ -17,7 +17,7 @@ from carepath.functions.values import days_between
 from carepath.operators.history import stay_history, thirty_day_labels
 from carepath.operators.quantiles import exact_quantiles
 from carepath.plans.views import lab_pivot
-from carepath.sources.tables import Feeds, distinct_stays
+from carepath.sources.tables import Feeds, distinct_stays, written
 
 HISTORY_COLUMNS = [
     "stay_id", "patient_id", "admission_date", "discharge_date", "is_readmission",
@@ -106,7 +106,8 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int = 20) -> DataFr
     holds the maximum; with one distinct value every row is in bin 0."""
     spark = values.sparkSession
     # Bounds and counts are two passes over the same narrow input, kept between them.
-    rows = values.where(F.col(col).isNotNull()).select(col).persist()
+    rows = values.where(F.col(col).isNotNull()).select(col)
+    rows = written(rows, "binned-values")
     mm = rows.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     if mm["lo"] is None:
         return spark.createDataFrame([], "bin int, lower double, upper double, stays bigint")

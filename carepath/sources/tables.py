@@ -63,11 +63,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs that need scratch output or lineage cuts write below it, never to a
-    machine-local folder.  A session without that setting falls back to the
-    SQL warehouse folder, the other location every executor can reach.
+    machine-local folder.  Without that setting a local session uses its SQL
+    warehouse folder; on a cluster, where that may be one machine's, this is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = spark.conf.get("spark.sql.warehouse.dir") + "/_carepath"
     return d.rstrip("/")
 

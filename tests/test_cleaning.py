@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -43,6 +44,12 @@ def test_drug_text_rules(spark):
     assert [r["g"] for r in got] == ["metformin", "metformin er", "advair hct xr", "tylenol"]
 
 
+def test_enriched_drugs_lie_beside_the_cleaned_ones(spark, sf001):
+    enriched = cleaning.enrich_drug_ratings_job(spark, sf001)
+    root = os.path.dirname(os.path.dirname(enriched.inputFiles()[0]))
+    assert len(snapshots.list_snapshots(spark, root, "drug_ratings_clean")) == 1
+
+
 def test_snapshots_keep_older_and_read_latest(spark, sf001, scratch_dir):
     t1 = dt.datetime(2024, 1, 2, 3, 4, 5)
     t2 = dt.datetime(2024, 1, 2, 3, 4, 6)

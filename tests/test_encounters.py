@@ -37,6 +37,14 @@ def test_facility_ingest(spark, request, folder, scratch_dir):
     assert_same(got, duck(data_dir), facilities.INGEST_FACILITY_JSON_SQL)
 
 
+def test_count_too_large_for_its_column_is_null(spark):
+    # Made-up response.
+    payload = '{"results": [{"facility_id": "1", "measure_name": "m", "number_of_discharges": "99999999999", "number_of_readmissions": "7"}]}'
+    page = spark.createDataFrame([(1, payload)], "response_id long, payload string")
+    row = facilities.parse_facility_pages(page).first()
+    assert (row["number_of_discharges"], row["number_of_readmissions"]) == (None, 7)
+
+
 def _category(condition: str) -> str:
     low = condition.lower()
     cat = condition.split(",")[0]
