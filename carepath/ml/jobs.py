@@ -154,6 +154,11 @@ def prepared_folds(rows: DataFrame, folds: int = data.FOLDS) -> dict[int, tuple[
         return dict(pool.map(one, range(1, folds + 1)))
 
 
+def training_preprocessor(rows: DataFrame) -> PipelineModel:
+    """Preprocessing fitted on the training split."""
+    return fit_preprocessor(rows.where("split = 'train'"), *models.feature_columns(rows))
+
+
 def fold_auc(fold: tuple[DataFrame, PipelineModel], name: str, **params) -> tuple[int, float]:
     """(held rows, AUC) of ``name`` on one prepared fold."""
     _, scored = fit_and_score(fold[0], name, fold[1], **params)
@@ -177,16 +182,16 @@ def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare(rows: DataFrame, names=models.MODEL_NAMES, out_root: str | None = None) -> DataFrame:
+def compare(rows: DataFrame, folds: dict[int, tuple[DataFrame, PipelineModel]], prep: PipelineModel,
+            names=models.MODEL_NAMES, out_root: str | None = None) -> DataFrame:
     """Long-form test metrics and CV AUC per model; a failing model records its error.
 
+    ``folds`` are the :func:`prepared_folds` of ``rows``, ``prep`` the preprocessing of its training split.
+
     The test fit of every model and the fits of its five folds are independent
     Spark jobs; they run concurrently from a small thread pool.
     """
     spark = rows.sparkSession
-    parts = prepared_folds(rows)
-    train = rows.where("split = 'train'")
-    prep = fit_preprocessor(train, *models.feature_columns(train))
 
     def test_fit(name: str):
         model, scored = fit_and_score(rows, name, prep)
@@ -196,7 +201,7 @@ def compare(rows: DataFrame, names=models.MODEL_NAMES, out_root: str | None = No
         return metrics.holdout_metrics(scored)
 
     def fold_fit(name: str, k: int):
-        return fold_auc(parts[k], name)[1]
+        return fold_auc(folds[k], name)[1]
 
     def guarded(fn, *args):
         try:
@@ -206,11 +211,11 @@ def compare(rows: DataFrame, names=models.MODEL_NAMES, out_root: str | None = No
 
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
         tests = {n: pool.submit(guarded, test_fit, n) for n in names}
-        folds = {(n, k): pool.submit(guarded, fold_fit, n, k) for n in names for k in range(1, data.FOLDS + 1)}
+        held = {(n, k): pool.submit(guarded, fold_fit, n, k) for n in names for k in folds}
         out, best, best_auc = [], None, None
         for name in names:
             m, err = tests[name].result()
-            fold_results = [folds[(name, k)].result() for k in range(1, data.FOLDS + 1)]
+            fold_results = [held[(name, k)].result() for k in folds]
             err = err or next((e for _, e in fold_results if e), None)
             if err:
                 out.append((name, "error", None, err))
@@ -229,40 +234,34 @@ def compare(rows: DataFrame, names=models.MODEL_NAMES, out_root: str | None = No
 def compare_models(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """All seven classifiers compared on the test split and by cross-validation; report saved."""
     root = out_root or run_dir(spark, "models")
-    result = compare(split_records(spark, data_dir), out_root=root)
+    rows = split_records(spark, data_dir)
+    result = compare(rows, prepared_folds(rows), training_preprocessor(rows), out_root=root)
     snapshots.write_report(result, f"{root}/comparison_report")
     return result
 
 
-def grid_search(rows: DataFrame) -> tuple[list, dict]:
-    """Mean 5-fold AUC of gradient boosting per grid point; returns rows and the selected parameters.
+def search_rows(fold: tuple[DataFrame, PipelineModel]) -> tuple[DataFrame, DataFrame]:
+    """Prepared rows to fit and to score in a boosting search, from one prepared fold."""
+    rows, prep = fold
+    held = boosting_grid.SEARCH_ROWS // data.FOLDS
 
-    Preprocessing is fitted per fold.  At most ``boosting_grid.SEARCH_ROWS``
-    training rows take part.
-    """
-    folded = training_folds(rows)
-    folded = cut_lineage(folded.orderBy(F.xxhash64("record_id"), "record_id").limit(boosting_grid.SEARCH_ROWS))
-    numeric, text = models.feature_columns(folded)
+    def first(split: str, n: int) -> DataFrame:
+        return prep.transform(rows.where(F.col("split") == split).orderBy(F.xxhash64("record_id"), "record_id").limit(n))
 
-    def prepared(k: int):
-        fit_rows = folded.where(F.col("fold") != k)
-        prep = fit_preprocessor(fit_rows, numeric, text)
-        return k, prep.transform(fit_rows), prep.transform(folded.where(F.col("fold") == k))
+    return first("train", boosting_grid.SEARCH_ROWS - held), first("test", held)
 
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        folds = list(pool.map(prepared, range(1, data.FOLDS + 1)))
-    aucs = boosting_grid.search(folds, GRID_RATES, GRID_DEPTHS, GRID_STAGES)
-    results = []
-    for s in GRID_STAGES:
-        for r in GRID_RATES:
-            for d in GRID_DEPTHS:
-                vals = [aucs[(s, r, d, k)] for k in range(1, data.FOLDS + 1)]
-                results.append((s, r, d, sum(vals) / len(vals)))
-    ranked = sorted(results, key=lambda x: (-x[3], x[0], x[1], x[2]))
-    rank = {(s, r, d): i for i, (s, r, d, _) in enumerate(ranked, start=1)}
-    out = [(s, r, d, auc, rank[(s, r, d)], rank[(s, r, d)] == 1) for s, r, d, auc in results]
-    s, r, d, _ = ranked[0]
-    return out, {"n_estimators": s, "learning_rate": r, "max_depth": d}
+
+def grid_search(folds: dict[int, tuple[DataFrame, PipelineModel]], shares: tuple[float, ...] = (1.0,)) -> tuple[list, dict]:
+    """Mean AUC of boosting over :func:`prepared_folds` per grid point, and the best point's parameters.
+
+    A grid point is (stages, learning rate, depth, share of rows per tree).  At
+    most ``boosting_grid.SEARCH_ROWS`` training rows take part.
+    """
+    aucs = boosting_grid.search([(k, *search_rows(fold)) for k, fold in folds.items()], GRID_RATES, GRID_DEPTHS, GRID_STAGES, shares)
+    points = itertools.product(GRID_STAGES, GRID_RATES, GRID_DEPTHS, shares)
+    results = [(*point, sum(aucs[(*point, k)] for k in folds) / len(folds)) for point in points]
+    best = min(results, key=lambda found: (-found[-1], found))
+    return results, dict(zip(("n_estimators", "learning_rate", "max_depth", "subsample"), best))
 
 
 # Parameter grids per model for ``grid_search_cv`` (the tuning grids of the
@@ -280,30 +279,33 @@ MODEL_GRIDS = {
 }
 
 
-def grid_search_cv(rows: DataFrame, name: str, grid: dict | None = None) -> list[tuple[dict, float]]:
-    """(parameters, mean 5-fold AUC) for every combination of ``grid`` (default
-    MODEL_GRIDS[name]), best first; ties keep grid order.
+def grid_search_cv(folds: dict[int, tuple[DataFrame, PipelineModel]], name: str, grid: dict | None = None) -> list[tuple[dict, float]]:
+    """(parameters, mean AUC over :func:`prepared_folds`) for every combination of
+    ``grid`` (default MODEL_GRIDS[name]), best first; ties keep grid order.
 
-    Preprocessing is fitted once per fold; the fits are independent Spark jobs.
+    The fits are independent Spark jobs.
     """
     grid = grid or MODEL_GRIDS[name]
     settings = [{k: v for k, v in zip(grid, values) if v is not None} for values in itertools.product(*grid.values())]
-    folds = prepared_folds(rows)
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
         fits = [[pool.submit(fold_auc, fold, name, **params) for fold in folds.values()] for params in settings]
         means = [sum(fit.result()[1] for fit in of_setting) / len(folds) for of_setting in fits]
     return sorted(zip(settings, means), key=lambda found: -found[1])
 
 
-def tuned_settings(rows: DataFrame, name: str) -> dict:
+def tuned_settings(folds: dict[int, tuple[DataFrame, PipelineModel]], name: str) -> dict:
     """The best settings of any model by cross-validation."""
-    return grid_search(rows)[1] if name == "gradient_boosting" else grid_search_cv(rows, name)[0][0]
+    if name in ("gradient_boosting", "stochastic_boosting"):
+        return grid_search(folds, tuple(MODEL_GRIDS[name].get("subsample", (1.0,))))[1]
+    return grid_search_cv(folds, name)[0][0]
 
 
 def grid_search_tuning(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Five-fold grid search of gradient boosting; the winner is refitted, saved and reported."""
     rows = split_records(spark, data_dir)
-    table, best = grid_search(rows)
+    found, best = grid_search(prepared_folds(rows))
+    ranked = sorted(found, key=lambda point: (-point[-1], point))
+    table = [(stages, rate, depth, auc, rank, rank == 1) for rank, (stages, rate, depth, _, auc) in enumerate(ranked, start=1)]
     model, scored = fit_and_score(rows, "gradient_boosting", **best)
     _save_and_report(spark, "gradient_boosting_tuned", model, cut_lineage(scored, spark), out_root)
     return spark.createDataFrame(
@@ -315,7 +317,7 @@ def tuning_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the default against the tuned gradient-boosting model."""
     rows = split_records(spark, data_dir)
     _, original = fit_and_score(rows, "gradient_boosting")
-    _, best = grid_search(rows)
+    _, best = grid_search(prepared_folds(rows))
     _, tuned = fit_and_score(rows, "gradient_boosting", **best)
     mo, mt = metrics.holdout_metrics(original), metrics.holdout_metrics(tuned)
     out = [(k, mo[k], mt[k], ((mt[k] - mo[k]) / mo[k] * 100.0) if mo[k] else None) for k in METRIC_NAMES]
@@ -371,10 +373,11 @@ def run_modeling(spark: SparkSession, data_dir: str, out_root: str | None = None
     root = out_root or run_dir(spark, "modeling")
     at = at or dt.datetime.now().replace(microsecond=0)
     rows = split_records(spark, data_dir)
-    comparison = compare(rows, names, root)
+    folds, prep = prepared_folds(rows), training_preprocessor(rows)
+    comparison = compare(rows, folds, prep, names, root)
     best = comparison.where("is_best").first()["model"]
-    settings = tuned_settings(rows, best)
-    model, tuned = fit_and_score(rows, best, **settings)
+    settings = tuned_settings(folds, best)
+    model, tuned = fit_and_score(rows, best, prep, **settings)
     name, tuned = f"{best}_tuned", cut_lineage(tuned, spark)
     _save_and_report(spark, name, model, tuned, root)
     extra = [(name, k, None, v) for k, v in metrics.holdout_metrics(tuned).items()]

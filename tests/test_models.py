@@ -220,12 +220,13 @@ def test_search_fit_ranks_like_mllib(spark):
     rows = spark.createDataFrame([(a.tolist(), b) for a, b in zip(x, label.tolist())], "x array<double>, label double")
     rows = rows.select("label", array_to_vector("x").alias("features")).coalesce(1).cache()
     fit_rows, held = rows.limit(1000), rows.subtract(rows.limit(1000))
-    found = boosting_grid.search([(1, fit_rows, held)], [0.1], [3], [20, 50])
+    found = boosting_grid.search([(1, fit_rows, held)], [0.1], [3], [20, 50], (0.8, 1.0))
     model = GBTClassifier(maxIter=50, maxDepth=3, stepSize=0.1).fit(fit_rows)
     scored = model.transform(held).select("label", vector_to_array("probability")[1].alias("p")).toPandas()
     expected = boosting_grid.area_under_curve(scored.label.to_numpy(), scored.p.to_numpy())
-    assert set(found) == {(20, 0.1, 3, 1), (50, 0.1, 3, 1)}
-    assert abs(found[50, 0.1, 3, 1] - expected) < 0.03 and expected > 0.75
+    assert set(found) == {(stages, 0.1, 3, share, 1) for stages in (20, 50) for share in (0.8, 1.0)}
+    assert all(abs(found[50, 0.1, 3, share, 1] - expected) < 0.03 for share in (0.8, 1.0)) and expected > 0.75
+    assert found[50, 0.1, 3, 0.8, 1] != found[50, 0.1, 3, 1.0, 1]
 
 
 def test_text_column_of_any_width_keeps_every_value(spark):
