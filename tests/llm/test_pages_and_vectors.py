@@ -36,6 +36,19 @@ def test_text_of_odd_pages(spark):
     assert page_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_template_text_of_plain_elements_is_left_out(spark):
+    """Made up for the test: a host without article elements whose header and notice repeat on every page."""
+    notice = "We changed our terms of use, please read them before you go on. " * 20
+    story = lambda k: "\n".join(" ".join(f"w{k}x{j}y{i}" for i in range(30)) for j in range(3))
+    page = lambda k: (
+        f"<html><body><div>My site</div><div>{notice}</div><div id=box><h1>Title {k}</h1><div id=story><p>"
+        + story(k).replace("\n", "</p><p>") + f"</p></div></div><div id=more>See page {k + 1}</div><div>All rights reserved</div></body></html>"
+    )
+    rows = [(k, f"http://plain.org/{k}", page(k)) for k in range(12)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"Title {k}\n{story(k)}" for k in range(12)}
+
+
 def direct_search(rows, k=5):
     kept = [(i, np.floor(256 * np.array(v, float)).astype(int)) for i, v in rows if i is not None and v and all(x is not None and np.isfinite(x) for x in v)]
     out = []
