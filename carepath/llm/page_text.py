@@ -76,7 +76,7 @@ def walk(page: str) -> Iterator[tuple[tuple[str, ...], str, str]]:
                     break
         labels = sorted({w for m in NAMES.finditer(tag[4]) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())})
         if name not in VOID:
-            path.append(".".join([name, *labels]))
+            path.append(name if name in ("html", "body") else ".".join([name, *labels]))  # their class names differ between pages
         yield tuple(path), name, ""
     if at < len(page):
         yield tuple(path), "", page[at:]
@@ -193,19 +193,19 @@ def main_text(page: str, slot: str | None = None, region: str | None = None, rep
     Texts in ``repeated`` belong to the template; they stay only on a page that
     has nothing else, which is a copy of many others.  Without a region, or on a
     page without text in it, the article elements count; without one, all text.
-    Elements that ``ASIDE`` names are left out unless the slot lies in them.
+    Elements that ``ASIDE`` names are left out unless the slot or article lies in them.
     """
     found = list(blocks(page))
     texts = [(path, pieces) for path, pieces in found if block_code(">".join(path), joined(x for _, x in pieces)) not in repeated] if repeated else found
 
-    def chosen(texts: list, begins: Callable[[tuple[str, ...]], int | None]) -> str:
+    def chosen(texts: list, begins: Callable[[tuple[str, ...]], int | None], names_only: bool = False) -> str:
         """Text of the pieces for which ``begins`` gives the number of elements that enclose the main text."""
         lines = []
         for _, pieces in texts:
             kept = []
             for path, text in pieces:
                 start = begins(path)
-                if start is not None and all(ASIDE.isdisjoint(x.split(".")) for x in path[start:]):
+                if start is not None and all(ASIDE.isdisjoint(x.split(".")[: 1 if names_only else None]) for x in path[start:]):
                     kept.append(text)
             lines.append(joined(kept))
         return "\n".join(x for x in lines if x)
@@ -222,11 +222,11 @@ def main_text(page: str, slot: str | None = None, region: str | None = None, rep
             return text
 
     def in_article(path: tuple[str, ...]) -> int | None:
-        return 0 if any(x.split(".")[0] in MAIN for x in path) else None
+        return next((k for k, x in enumerate(path, 1) if x.split(".")[0] in MAIN), None)
 
     if any(in_article(path) for path, _ in found):
         return chosen(texts, in_article) or chosen(found, in_article)
-    return chosen(texts, lambda path: 0)
+    return chosen(texts, lambda path: 0) or chosen(texts, lambda path: 0, names_only=True)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,7 +41,7 @@ def test_template_text_of_plain_elements_is_left_out(spark):
     notice = "We changed our terms of use, please read them before you go on. " * 20
     story = lambda k: "\n".join(" ".join(f"w{k}x{j}y{i}" for i in range(30)) for j in range(3))
     page = lambda k: (
-        f"<html><body><div>My site</div><div>{notice}</div><div id=box><h1>Title {k}</h1><div id=story><p>"
+        f"<html><body class='p{k} has-sidebar'><div>My site</div><div>{notice}</div><div id=box><h1>Title {k}</h1><div id=story><p>"
         + story(k).replace("\n", "</p><p>") + f"</p></div></div><div id=more>See page {k + 1}</div><div>All rights reserved</div></body></html>"
     )
     rows = [(k, f"http://plain.org/{k}", page(k)) for k in range(12)]
@@ -49,6 +49,13 @@ def test_template_text_of_plain_elements_is_left_out(spark):
     assert {r.page_id: r.text for r in found} == {k: f"Title {k}\n{story(k)}" for k in range(12)}
 
 
+@pytest.mark.parametrize("body", ["<body class='has-sidebar'>{}</body>", "<body><div class='no-comments share-enabled'>{}</div></body>"])
+def test_names_around_the_article_do_not_count(body):
+    """Made up for the test: layout options named in the classes of the page and its wrapper."""
+    for story in ("<article><p>story</p><div class=share>tweet</div></article>", "<div><p>story</p></div>"):
+        assert page_text.main_text("<html>" + body.format("<nav>menu</nav>" + story) + "</html>") == "story"
+
+
 def direct_search(rows, k=5):
     kept = [(i, np.floor(256 * np.array(v, float)).astype(int)) for i, v in rows if i is not None and v and all(x is not None and np.isfinite(x) for x in v)]
     out = []
