@@ -241,21 +241,15 @@ def compare_models(spark: SparkSession, data_dir: str, out_root: str | None = No
 
 
 def search_rows(fold: tuple[DataFrame, PipelineModel]) -> tuple[DataFrame, DataFrame]:
-    """Prepared rows to fit and to score in a boosting search, from one prepared fold."""
+    """All prepared rows to fit and to score in a boosting search, from one prepared fold."""
     rows, prep = fold
-    held = boosting_grid.SEARCH_ROWS // data.FOLDS
-
-    def first(split: str, n: int) -> DataFrame:
-        return prep.transform(rows.where(F.col("split") == split).orderBy(F.xxhash64("record_id"), "record_id").limit(n))
-
-    return first("train", boosting_grid.SEARCH_ROWS - held), first("test", held)
+    return tuple(prep.transform(rows.where(F.col("split") == split)) for split in ("train", "test"))
 
 
 def grid_search(folds: dict[int, tuple[DataFrame, PipelineModel]], shares: tuple[float, ...] = (1.0,)) -> tuple[list, dict]:
     """Mean AUC of boosting over :func:`prepared_folds` per grid point, and the best point's parameters.
 
-    A grid point is (stages, learning rate, depth, share of rows per tree).  At
-    most ``boosting_grid.SEARCH_ROWS`` training rows take part.
+    A grid point is (stages, learning rate, depth, share of rows per tree).
     """
     aucs = boosting_grid.search([(k, *search_rows(fold)) for k, fold in folds.items()], GRID_RATES, GRID_DEPTHS, GRID_STAGES, shares)
     points = itertools.product(GRID_STAGES, GRID_RATES, GRID_DEPTHS, shares)

@@ -223,10 +223,20 @@ def test_search_fit_ranks_like_mllib(spark):
     found = boosting_grid.search([(1, fit_rows, held)], [0.1], [3], [20, 50], (0.8, 1.0))
     model = GBTClassifier(maxIter=50, maxDepth=3, stepSize=0.1).fit(fit_rows)
     scored = model.transform(held).select("label", vector_to_array("probability")[1].alias("p")).toPandas()
-    expected = boosting_grid.area_under_curve(scored.label.to_numpy(), scored.p.to_numpy())
+    good, bad = (scored.p[scored.label == k].to_numpy() for k in (1, 0))
+    expected = ((good[:, None] > bad).mean() + (good[:, None] == bad).mean() / 2).item()
     assert set(found) == {(stages, 0.1, 3, share, 1) for stages in (20, 50) for share in (0.8, 1.0)}
     assert all(abs(found[50, 0.1, 3, share, 1] - expected) < 0.03 for share in (0.8, 1.0)) and expected > 0.75
     assert found[50, 0.1, 3, 0.8, 1] != found[50, 0.1, 3, 1.0, 1]
+    shorter = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.1, seed=data.SEED).fit(fit_rows).transform(held)
+    assert found[20, 0.1, 3, 1.0, 1] == metrics.roc_auc_value(shorter.select("label", vector_to_array("rawPrediction")[1].alias("score")))[0]
+
+
+def test_search_uses_every_row_of_a_fold(spark):
+    from pyspark.ml import PipelineModel
+
+    rows = spark.range(30_000).selectExpr("id AS record_id", "if(id % 5 = 0, 'test', 'train') AS split")
+    assert [part.count() for part in jobs.search_rows((rows, PipelineModel(stages=[])))] == [24_000, 6_000]
 
 
 def test_text_column_of_any_width_keeps_every_value(spark):
