@@ -3,7 +3,8 @@
 Every record has a digest.  The records that start in one range of offsets form
 a leaf node, and ranges join into wider ones up to the whole archive.  Replicas
 whose roots agree are equal.  Where roots differ, only nodes that differ are
-followed down to their records.
+followed down to their records.  Both trees use the offsets of the trusted
+replica, so a lost, added or longer record does not move those after it.
 """
 
 from __future__ import annotations
@@ -38,16 +39,30 @@ def index_records(records: DataFrame) -> DataFrame:
     return index.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
 
 
+def place_records(trusted: DataFrame, replica: DataFrame) -> list[DataFrame]:
+    """Both indexes with place: the trusted offset of the record_id, or of the last one before it.
+
+    Archives that only the replica has keep their own offsets.
+    """
+    both = trusted.withColumn("trusted", F.lit(True)).unionByName(replica.withColumn("trusted", F.lit(False)))
+    up_to = Window.partitionBy("archive").orderBy("record_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.max(F.col("trusted")).over(Window.partitionBy("archive"))
+    place = F.coalesce(F.max(F.when(F.col("trusted"), F.col("offset"))).over(up_to), F.when(known, F.lit(0)), F.col("offset"))
+    placed = cut_lineage(both.withColumn("place", place))
+    return [placed.where("trusted"), placed.where("not trusted")]
+
+
 def _digest_of(order: str) -> Column:
     """Digest of the digests of a group in their order."""
-    ordered = F.transform(F.sort_array(F.collect_list(F.struct(order, "digest"))), lambda x: F.concat(x[order].cast("string"), F.lit(":"), x["digest"]))
+    name = lambda x: F.coalesce(x[order].cast("string"), F.lit(""))
+    ordered = F.transform(F.sort_array(F.collect_list(F.struct(order, "digest"))), lambda x: F.concat(name(x), F.lit(":"), x["digest"]))
     return F.sha2(F.concat_ws(",", ordered).cast("binary"), 256).alias("digest")
 
 
 def hash_tree(index: DataFrame) -> list[DataFrame]:
     """Nodes (archive, node, digest) per level, from leaf ranges up to one root per archive."""
-    span = index.agg(F.max("offset")).first()[0] or 0
-    levels = [cut_lineage(index.groupBy("archive", F.floor(F.col("offset") / RANGE_BYTES).alias("node")).agg(_digest_of("offset")))]
+    span = index.agg(F.max("place")).first()[0] or 0
+    levels = [cut_lineage(index.groupBy("archive", F.floor(F.col("place") / RANGE_BYTES).alias("node")).agg(_digest_of("record_id")))]
     nodes = span // RANGE_BYTES
     while nodes:
         nodes //= FAN_OUT
@@ -66,11 +81,12 @@ def audit(trusted: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which ``replica`` differs from ``trusted``; both are results of :func:`index_records`.
 
     Returns archive, record_offset, record_id, length and damage: ``changed``,
-    ``missing`` (from the replica) or ``unexpected`` (only there).  The record_id and length
-    are the trusted ones where there are any.  Equal replicas give no rows; so
-    do two empty ones.  An archive name may not be null.
+    ``missing`` (from the replica) or ``unexpected`` (only there).  The offset and length
+    are the trusted ones where there are any.  Records are matched by record_id
+    and digest, wherever they start.  Equal replicas give no rows; so do two
+    empty ones.  An archive name may not be null.
     """
-    trusted, replica = cut_lineage(trusted), cut_lineage(replica)
+    trusted, replica = place_records(trusted, replica)
     trees = [hash_tree(trusted), hash_tree(replica)]
     depth = max(map(len, trees))
     for tree in trees:  # a shorter replica gets more levels, each with its root alone
@@ -83,14 +99,14 @@ def audit(trusted: DataFrame, replica: DataFrame) -> DataFrame:
             below = suspects.select("archive", F.col("node").alias("parent"))
             left, right = (x.select(*parent, "node", "digest").join(below, ["archive", "parent"], "left_semi") for x in (left, right))
         suspects = cut_lineage(_differing(left, right, ["archive", "node"]).select("archive", "node"))
-    inside = [
-        x.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(suspects, ["archive", "node"], "left_semi")
-        for x in (trusted, replica)
-    ]
-    found = inside[0].select("archive", "offset", "digest", "record_id", "length").join(
-        inside[1].select("archive", "offset", F.col("digest").alias("other"), F.col("record_id").alias("other_id"), F.col("length").alias("other_length")), ["archive", "offset"], "full"
-    )
-    damage = F.when(F.col("other").isNull(), "missing").when(F.col("digest").isNull(), "unexpected").otherwise("changed")
-    return found.where(~F.col("digest").eqNullSafe(F.col("other"))).select(
-        "archive", F.col("offset").alias("record_offset"), F.coalesce("record_id", "other_id").alias("record_id"), F.coalesce("length", "other_length").alias("length"), damage.alias("damage")
-    )
+    inside = trusted.unionByName(replica).withColumn("node", F.floor(F.col("place") / RANGE_BYTES)).join(suspects, ["archive", "node"], "left_semi")
+    # Copies are counted, so that each record matches one other at most.
+    same = Window.partitionBy("archive", "record_id", "digest", "trusted").orderBy("offset")
+    pair = Window.partitionBy("archive", "record_id", "digest", "copy")
+    alone = inside.withColumn("copy", F.row_number().over(same)).withColumn("sides", F.count("*").over(pair)).where("sides = 1")
+    turn = F.row_number().over(Window.partitionBy("archive", "record_id", "trusted").orderBy("offset", "digest"))
+    sides = [F.max(F.when(F.col("trusted") == side, F.struct("offset", "length"))).alias(name) for side, name in ((True, "own"), (False, "other"))]
+    found = alone.withColumn("turn", turn).groupBy("archive", "record_id", "turn").agg(*sides)
+    damage = F.when(F.col("other").isNull(), "missing").when(F.col("own").isNull(), "unexpected").otherwise("changed")
+    at = F.coalesce("own", "other")
+    return found.select("archive", at["offset"].alias("record_offset"), "record_id", at["length"].alias("length"), damage.alias("damage"))

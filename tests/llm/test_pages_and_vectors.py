@@ -96,6 +96,16 @@ def test_audit_finds_damaged_records(spark, monkeypatch):
     assert warc_audit.audit(index(spark, []), index(spark, [])).isEmpty()
 
 
+def test_audit_locates_damage_that_moves_later_records(spark, monkeypatch):
+    monkeypatch.setattr(warc_audit, "RANGE_BYTES", 64)
+    rows = [("a", 2 * i, f"record {i:04}") for i in range(1000)]
+    # Made-up damage in mid-archive: a record lost, one longer, one added, and a second one under a known record_id.
+    broken = [(a, i, r + " longer" if i == 800 else r) for a, i, r in rows if i != 400] + [("a", 1201, "added"), ("a", 1400, "again"), ("a", -1, "first")]
+    found = warc_audit.audit(index(spark, rows), index(spark, broken)).collect()
+    assert sorted((r.record_id, r.damage) for r in found) == [(-1, "unexpected"), (400, "missing"), (800, "changed"), (1201, "unexpected"), (1400, "unexpected")]
+    assert {r.record_id: r.record_offset for r in found if r.damage != "unexpected"} == {400: 200 * 11, 800: 400 * 11}
+
+
 def test_resource_record_length(spark):
     row = spark.createDataFrame([("http://a.org", "é")], "url string, html string")
     assert row.select(warc_audit.resource_record(F.col("url"), F.col("html"))).first()[0].endswith("Content-Length: 2\r\n\r\né\r\n\r\n")
