@@ -3,7 +3,8 @@
 A token budget is shared out from the root by weight.  A node that cannot fill
 its share gives the rest to its siblings, and only what all of them cannot
 fill goes to the siblings of their parent.  Each source then supplies whole
-epochs of its documents and a prefix of the next one, in seeded order.
+epochs of its documents and a prefix of the next one, in seeded order.  What the
+prefix leaves of the budget goes to the shortest other documents of the source.
 """
 
 from __future__ import annotations
@@ -62,6 +63,33 @@ def leaf_budgets(leaves: DataFrame, weights: dict[tuple[str, ...], float], budge
     return plan
 
 
+def _in_prefix(mark: str) -> Column:
+    """Whether a document is in the prefix of its source; ``mark`` starts the column names."""
+    place, words, rest, steps, end_step, last = (F.col(f"{mark}{x}") for x in ("place", "words", "rest", "steps", "end_step", "last"))
+    step = F.floor((place / 2.0**64 + 0.5) * steps)
+    return F.coalesce((words <= rest) & ((step < end_step) | (step == end_step) & (place <= last)), F.lit(False))
+
+
+def _shortest(left: DataFrame) -> DataFrame:
+    """The shortest documents that fit the spare budget of each source.
+
+    These are all with up to ``all_to`` words, and those with ``some_of`` words up to place ``some_to``.
+    """
+    shorter = Window.partitionBy(*LEVELS).orderBy("words").rowsBetween(Window.unboundedPreceding, -1)
+    lengths = left.groupBy(*LEVELS, "words", "spare").agg(F.count("*").alias("documents"))
+    room = F.col("spare") - F.coalesce(F.sum(F.col("words") * F.col("documents")).over(shorter), F.lit(0))
+    lengths = lengths.withColumn("fit", F.least("documents", F.floor(room / F.col("words")))).where("fit > 0")
+    whole = F.col("fit") == F.col("documents")
+    ends = lengths.groupBy(*LEVELS).agg(
+        F.coalesce(F.max(F.when(whole, F.col("words"))), F.lit(0)).alias("all_to"), F.max(F.when(~whole, F.col("words"))).alias("some_of"), F.max(F.when(~whole, F.col("fit"))).alias("fit")
+    )
+    number = F.count("*").over(Window.partitionBy(*LEVELS).orderBy("place"))
+    # Written first, so that Spark can split a source with very many documents in the join.
+    some = cut_lineage(left.drop("spare").join(ends, list(LEVELS)).where("words = some_of"))
+    some = some.withColumn("number", number).where("number <= fit")
+    return ends.drop("fit").join(some.groupBy(*LEVELS).agg(F.max("place").alias("some_to")), list(LEVELS), "left")
+
+
 def mix(documents: DataFrame, domain: Column, weights: dict[tuple[str, ...], float], share: float, epochs: int, seed: int = 17) -> DataFrame:
     """Documents drawn so that the words of each domain, language and source follow ``weights``.
 
@@ -69,8 +97,9 @@ def mix(documents: DataFrame, domain: Column, weights: dict[tuple[str, ...], flo
     columns of ``documents``, which include lang, source and text; a null or
     empty name counts as an unnamed node.  A source gives each document up to
     ``epochs`` times.  Its last epoch is the longest prefix, in an order set by
-    ``seed``, that fits its budget; documents without words come with every
-    prefix.
+    ``seed``, that fits its budget, without documents that are longer than the
+    budget; then the shortest others, until none fits.  Documents without words
+    come with every prefix.
 
     Returns the columns of ``documents`` and epoch (from 0; replaces a column of
     that name).  Repeated rows are drawn together.
@@ -87,28 +116,33 @@ def mix(documents: DataFrame, domain: Column, weights: dict[tuple[str, ...], flo
     whole = F.coalesce(F.floor(F.try_divide(F.col("budget") + 1e-3, "words")), F.lit(0))
     plan = cut_lineage(
         leaves.join(budgets, list(LEVELS)).withColumn("whole", F.least(whole, F.lit(epochs)))
-        .withColumn("rest", F.col("budget") - F.col("whole") * F.col("words"))
+        .withColumn("rest", F.when(F.col("whole") < epochs, F.col("budget") - F.col("whole") * F.col("words")).otherwise(-1.0))
         .select(*LEVELS, "whole", "rest", F.ceil(F.col("documents") / STEP_DOCUMENTS).alias("steps"))
     )
     # Find the last place inside each prefix: first the step that holds it, then the document.
     step = F.floor((F.col("place") / 2.0**64 + 0.5) * F.col("steps"))
-    placed = narrow.join(plan, list(LEVELS)).withColumn("step", step)
+    placed = narrow.join(plan, list(LEVELS)).where("words <= rest").withColumn("step", step)
     stepped = placed.groupBy(*LEVELS, "step").agg(F.sum("words").alias("step_words"))
     before = Window.partitionBy(*LEVELS).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     stepped = stepped.withColumn("before", F.coalesce(F.sum("step_words").over(before), F.lit(0)))
     ends = stepped.join(plan, list(LEVELS)).where("before <= rest and before + step_words > rest").select(*LEVELS, "step", "before")
     running = F.sum("words").over(Window.partitionBy(*LEVELS, "step").orderBy("place")) + F.col("before")
     inside = placed.join(ends, [*LEVELS, "step"]).withColumn("running", running).where("running <= rest")
-    lasts = inside.groupBy(*LEVELS).agg(F.max("place").alias("last"))
-    firsts = ends.select(*LEVELS, F.col("step").alias("end_step"))
-    cuts = plan.join(firsts, list(LEVELS), "left").join(lasts, list(LEVELS), "left").select(
-        *(F.col(x).alias(f"__{x}") for x in LEVELS), *(F.col(x).alias(f"__{x}") for x in ("whole", "steps", "end_step", "last"))
+    lasts = inside.groupBy(*LEVELS).agg(F.max("place").alias("last"), F.max("running").alias("used"))
+    firsts = ends.select(*LEVELS, F.col("step").alias("end_step"), "before")
+    # Without an end, all documents that are not too long fit.
+    end_step = F.coalesce("end_step", F.when(F.col("rest") > 0, F.col("steps") + 1))
+    prefixes = plan.join(firsts, list(LEVELS), "left").join(lasts, list(LEVELS), "left").select(
+        *LEVELS, "whole", "rest", "steps", end_step.alias("end_step"), "last", (F.col("rest") - F.coalesce("used", "before")).alias("spare")
     )
-    cuts = cut_lineage(cuts)  # so that Spark can split a source with very many documents in the join
-    drawn = documents.drop("epoch").withColumns(place).withColumn("__place", order).join(cuts, [f"__{x}" for x in LEVELS])
-    own_step = F.floor((F.col("__place") / 2.0**64 + 0.5) * F.col("__steps"))
-    partly = F.col("__end_step").isNotNull() & ((own_step < F.col("__end_step")) | (own_step == F.col("__end_step")) & F.coalesce(F.col("__place") <= F.col("__last"), F.lit(False)))
-    times = F.col("__whole") + partly.cast("long")
+    prefixes = cut_lineage(prefixes)
+    left = narrow.join(prefixes, list(LEVELS)).where(~_in_prefix("") & F.col("words").between(1, F.col("spare")))
+    fillers = _shortest(cut_lineage(left.select(*LEVELS, "place", "words", "spare")))
+    cuts = prefixes.join(fillers, list(LEVELS), "left")
+    cuts = cut_lineage(cuts.select(*(F.col(x).alias(f"__{x}") for x in cuts.columns)))  # so that Spark can split a source with very many documents in the join
+    drawn = documents.drop("epoch").withColumns(place).withColumns({"__place": order, "__words": count_words()}).join(cuts, [f"__{x}" for x in LEVELS])
+    filler = F.expr("__words > 0 and (__words <= __all_to or __words = __some_of and __place <= __some_to)")
+    times = F.col("__whole") + (_in_prefix("__") | F.coalesce(filler, F.lit(False))).cast("long")
     drawn = drawn.where(times > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), times - 1)))
     return drawn.select(*documents.drop("epoch").columns, F.col("epoch").cast("int").alias("epoch"))
 

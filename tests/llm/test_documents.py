@@ -197,6 +197,18 @@ def test_mix_follows_weights(documents):
     assert mixed.groupBy("doc_id", "epoch").count().where("count > 1").isEmpty()
 
 
+@pytest.mark.parametrize("longest, seed", [(5000, 1), (5000, 2), (3700, 3), (3700, 4)])
+def test_long_document_does_not_block_its_source(spark, longest, seed):
+    rows = [(i, words(10 + i, "s"), "en", "small") for i in range(20)] + [(20, words(longest, "l"), "en", "small")] + [(100 + i, words(100, "b"), "en", "big") for i in range(100)]
+    mixed = source_mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), F.lit("d"), {}, 0.5, 1, seed)
+    drawn = {r.doc_id for r in mixed.collect()}
+    size = {i: len(text.split()) for i, text, *_ in rows}
+    budget = sum(size.values()) / 4
+    for ids in (range(21), range(100, 200)):
+        rest = budget - sum(size[i] for i in ids if i in drawn)
+        assert 0 <= rest < min(size[i] for i in ids if i not in drawn)
+
+
 def test_mix_of_odd_rows(odd_documents, empty_documents):
     whole = source_mixing.mix(odd_documents, F.lit(None), {}, 2.0, 2)
     assert whole.where(F.length("text") > 0).count() == 2 * odd_documents.where(F.length("text") > 0).count()
