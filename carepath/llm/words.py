@@ -40,23 +40,27 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def word_bounds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte of each word."""
+def word_bounds(codes: np.ndarray, is_break: np.ndarray = _IS_BREAK) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of each word; ``is_break`` tells which bytes end a word."""
     inside = np.zeros(len(codes) + 2, np.int8)
-    inside[1:-1] = ~_IS_BREAK[codes]
+    inside[1:-1] = ~is_break[codes]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     return edges[::2], edges[1::2]
 
 
-def _hash_piece(data: bytes) -> np.ndarray:
-    codes = np.frombuffer(data, np.uint8)
-    starts, ends = word_bounds(codes)
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per span of bytes; equal spans have equal hashes."""
     powers, inverse = _power_tables(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[codes] * powers[: len(codes)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def _hash_piece(data: bytes) -> np.ndarray:
+    codes = np.frombuffer(data, np.uint8)
+    return span_hashes(codes, *word_bounds(codes))
+
+
 def word_hashes(data: bytes) -> np.ndarray:
     """One hash per word, in text order; equal words have equal hashes."""
     if len(data) <= PIECE_BYTES:
