@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,10 @@ LONGEST = 5
 #: Shards in a cycle.
 SHARDS = 4
 #: Text handled at once; longer texts are cut between pieces.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Bytes of word codes counted at once, and phrases that a task holds while it counts texts.
+COUNTED_BYTES = 4 << 20
+HELD_PHRASES = 200_000
 #: Bits of the filter that holds all frequent phrases: 16 MB, however large the corpus.
 #: The fuller it is, the more rare phrases are counted in vain.
 FILTER_BITS = 27
@@ -44,27 +47,30 @@ _ENDS_WORD[list(b" \t")] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def gathered(rows: Iterable[tuple[str, bytes]], most: int) -> Iterator[tuple[str, list[bytes]]]:
+    """Parts grouped by language; whenever ``most`` bytes are held, the language that holds most is given out."""
+    held, sizes, total = defaultdict(list), defaultdict(int), 0
+    for lang, part in rows:
+        held[lang].append(part)
+        sizes[lang] += len(part)
+        total += len(part)
+        if total >= most:
+            longest = max(sizes, key=sizes.get)
+            total -= sizes.pop(longest)
+            yield longest, held.pop(longest)
+    yield from held.items()
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """(lang, lower-cased text) in slices of bounded size that never cut a piece."""
-    held, size = defaultdict(list), 0
-
-    def cut() -> Iterator[tuple[str, bytes]]:
-        for lang, texts in held.items():
-            data, at = b"\n".join(texts).lower(), 0
-            while at < len(data):
-                found = PIECE_BREAK.search(data, at + SLICE_BYTES)
-                end = found.end() if found else len(data)
-                yield lang, data[at:end]
-                at = end
-
-    for batch in batches:
-        for lang, text in zip(batch.column("lang").to_pylist(), column_bytes(batch.column("text"))):
-            held[lang].append(text)
-            size += len(text)
-            if size >= SLICE_BYTES:
-                yield from cut()
-                held, size = defaultdict(list), 0
-    yield from cut()
+    rows = (row for batch in batches for row in zip(batch.column("lang").to_pylist(), column_bytes(batch.column("text"))))
+    for lang, texts in gathered(rows, SLICE_BYTES):
+        data, at = b"\n".join(texts).lower(), 0
+        while at < len(data):
+            found = PIECE_BREAK.search(data, at + SLICE_BYTES)
+            end = found.end() if found else len(data)
+            yield lang, data[at:end]
+            at = end
 
 
 def coded_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -114,13 +120,13 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _counted(filters):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = filters.value
-        for batch in batches:
-            for lang, codes in zip(batch.column("lang").to_pylist(), batch.column("codes")):
-                for size, _, hashes, done in phrases(np.frombuffer(codes.as_buffer(), "<u4"), lang, now, before):
-                    found, n = np.unique(hashes[~done], return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(found.view(np.int64)), pa.array(np.full(len(found), size, np.int32)), pa.array(n)], names=["hash", "size", "n"]
-                    )
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("lang", "codes"))))
+        for lang, parts in gathered(rows, COUNTED_BYTES):
+            for size, _, hashes, done in phrases(np.frombuffer(b"\0\0\0\0".join(parts), "<u4"), lang, now, before):
+                found, n = np.unique(hashes[~done], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(np.full(len(found), size, np.int32)), pa.array(n)], names=["hash", "size", "n"]
+                )
 
     return run
 
@@ -164,21 +170,30 @@ def frequent_filter(coded: str, spark: SparkSession, threshold: int) -> np.ndarr
 
 
 def _named(bits):
+    def batch(texts: dict[tuple, str | None], counts: dict[tuple, int]) -> pa.RecordBatch:
+        langs, sizes = [key[0] for key in texts], [key[1] for key in texts]
+        columns = [pa.array(langs, pa.string()), pa.array(texts.values(), pa.string()), pa.array(sizes, pa.int32()), pa.array([counts[key] for key in texts], pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, counts = {}, defaultdict(int)
         for lang, data in slices(batches):
             starts, ends, words, codes = coded_words(data)
             number = np.cumsum(codes != 0) - 1
-            texts, sizes, counts = [None], [0], [len(words)]
+            texts[lang, 0, 0] = None
+            counts[lang, 0, 0] += len(words)
             for size, at, hashes, _ in phrases(codes, lang, bits.value):
                 first = number[at[_contains(bits.value, hashes)]]
-                _, one, n = np.unique(chain_hashes(words, first, first + size), return_index=True, return_counts=True)
-                texts += [b" ".join(data[a:b].split()) for a, b in zip(starts[first[one]].tolist(), ends[first[one] + size - 1].tolist())]
-                sizes += [size] * len(n)
-                counts += n.tolist()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(texts)), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())],
-                names=["lang", "phrase", "size", "n"],
-            )
+                found, one, n = np.unique(chain_hashes(words, first, first + size), return_index=True, return_counts=True)
+                for value, at_word, times in zip(found.tolist(), first[one].tolist(), n.tolist()):
+                    key = lang, size, value
+                    counts[key] += times
+                    if key not in texts:
+                        texts[key] = b" ".join(data[starts[at_word] : ends[at_word + size - 1]].split()).decode()
+            if len(texts) >= HELD_PHRASES:
+                yield batch(texts, counts)
+                texts, counts = {}, defaultdict(int)
+        yield batch(texts, counts)
 
     return run
 

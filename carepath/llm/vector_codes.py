@@ -25,7 +25,7 @@ ENTRIES = 256
 ROUNDS = 4
 #: Integer steps per unit of a component.
 SCALE = 1024
-#: Coefficients summed between two eliminations.
+#: Coefficients summed between two eliminations, after the first three quarters.
 STRIDE = 4
 #: Vectors compared with a codebook at once.
 BLOCK = 1024
@@ -49,16 +49,17 @@ def nearest(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Number and squared distance of the entry nearest to each part, ties to the lower number; both are transformed."""
     codes, errors = np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64)
     width = parts.shape[1]
+    dense = max(1, 3 * width // 4)
     for at in range(0, len(parts), BLOCK):
         x = parts[at : at + BLOCK]
         sums = np.zeros((len(x), len(entries)), np.int64)
-        for k in range(min(STRIDE, width)):
+        for k in range(dense):
             sums += (x[:, k, None] - entries[None, :, k]) ** 2
         likely = entries[sums.argmin(axis=1)]
         bound = ((x - likely) ** 2).sum(axis=1)
         row, entry = np.nonzero(sums <= bound[:, None])
         sums = sums[row, entry]
-        for first in range(STRIDE, width, STRIDE):
+        for first in range(dense, width, STRIDE):
             sums += ((x[row, first : first + STRIDE] - entries[entry, first : first + STRIDE]) ** 2).sum(axis=1)
             left = sums <= bound[row]
             row, entry, sums = row[left], entry[left], sums[left]

@@ -72,7 +72,7 @@ def test_long_texts_are_cut_between_pieces(monkeypatch):
     texts = ["One two, three. " * 40, "no end " * 30, None, "four"]
     batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 4, "text": texts})
     found = [data for _, data in collocations.slices(iter([batch]))]
-    assert len(found) > 10 and b"".join(found) == b"\n".join([(t or "").lower().encode() for t in texts[:1]]) + b"no end " * 30 + b"\nfour"
+    assert len(found) > 10 and b"".join(found) == texts[0].lower().encode() + texts[1].encode() + b"\nfour"
 
 
 def test_collocation_scores_pass_64_bits(spark):
