@@ -7,6 +7,9 @@
 * ``WAREHOUSE_SCHEMAS`` / ``write_table``: the eleven warehouse tables with
   their types, created on first write and appended to afterwards.
 * ``evolve_schema``: bring rows of an older table layout to the current one.
+* ``write_csv`` / ``read_csv_text`` / ``typed``: CSV exports that keep every
+  character, read as text and typed without losing a value unseen.
+* ``stored_table`` / ``add_columns``: a stored table that gains columns.
 """
 
 from __future__ import annotations
@@ -39,6 +42,36 @@ def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None =
     return infer_types(cleaned)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Header CSV that keeps outer spaces, quotes and line breaks; a NULL is an empty field."""
+    (df.write.option("header", True).option("quoteAll", True).option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Header CSV with every value as the text that stands there; an empty field is an empty text."""
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+           .option("mode", "FAILFAST").csv(path))
+    return raw.fillna("")
+
+
+def typed(rows: DataFrame, schema: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Text rows in the columns and types of ``schema``, and ``misfits``: the columns whose text does not fit.
+
+    Exact missing-value tokens are NULL, except in ``keys``.  A column that
+    ``rows`` lack is an error.
+    """
+    fields = T.StructType.fromDDL(schema).fields
+    absent = [f.name for f in fields if f.name not in rows.columns]
+    if absent:
+        raise ValueError(f"the file lacks {', '.join(absent)}")
+    texts = {f.name: F.col(f"`{f.name}`") for f in fields}
+    texts = {name: text if name in keys else F.when(~text.isin(*MISSING_TOKENS), text) for name, text in texts.items()}
+    values = {f.name: texts[f.name].try_cast(f.dataType) for f in fields}
+    misfits = [F.when(texts[name].isNotNull() & values[name].isNull(), F.lit(name)) for name in texts]
+    return rows.select(*[value.alias(name) for name, value in values.items()], F.array_compact(F.array(*misfits)).alias("misfits"))
+
+
 def infer_types(df: DataFrame) -> DataFrame:
     """Cast each text column to bigint, double or date when all its values allow it."""
     checks = []
@@ -174,11 +207,40 @@ def conform_to(df: DataFrame, table: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, table: str, path: str) -> str:
-    """Append rows to a warehouse table stored as Parquet at ``path``, in its layout."""
+    """Append rows to a warehouse table stored as Parquet at ``path``, in its layout.
+
+    A value that does not fit its column is an error, and nothing is written.
+    """
+    types = {f.name: f.dataType for f in T.StructType.fromDDL(WAREHOUSE_SCHEMAS[table]) if f.name in df.columns}
+    lost = df.agg(*[F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()).alias(c) for c, t in types.items()]).first()
+    misfits = {c: n for c, n in lost.asDict().items() if n}
+    if misfits:
+        raise ValueError(f"values that do not fit table {table}: {misfits}")
     conform_to(df, table).write.mode("append").parquet(path)
     return path
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table stored as Parquet with all columns it ever got; rows written before have NULL in later ones."""
+    return spark.read.option("mergeSchema", True).parquet(path)
+
+
+def add_columns(spark: SparkSession, path: str, schema: str) -> list[str]:
+    """Add the columns of ``schema`` that the table at ``path`` lacks; stored rows are not rewritten.
+
+    A column that is there with another type is an error.
+    """
+    now = {f.name: f for f in stored_table(spark, path).schema}
+    wanted = T.StructType.fromDDL(schema).fields
+    changed = [f.name for f in wanted if f.name in now and now[f.name].dataType != f.dataType]
+    if changed:
+        raise ValueError(f"columns stored with another type: {', '.join(changed)}")
+    added = [f for f in wanted if f.name not in now]
+    if added:  # the layout of an empty file counts too
+        spark.createDataFrame([], T.StructType([*now.values(), *added])).write.mode("append").parquet(path)
+    return [f.name for f in added]
+
+
 def evolve_schema(old: DataFrame, table: str) -> DataFrame:
     """Rows written under an older layout, brought to the current one: columns
     added later appear at their stated positions with NULL for old rows."""
