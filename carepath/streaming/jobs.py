@@ -53,7 +53,7 @@ def landing_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
             .parquet(folder))
 
 
-def _run(writer, checkpoint: str, continuous: bool, name: str) -> StreamingQuery:
+def run_stream(writer, checkpoint: str, continuous: bool, name: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(processingTime="30 seconds") if continuous else writer.trigger(availableNow=True)
     q = writer.start()
@@ -81,7 +81,7 @@ def stay_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,
     rows arriving months late must still be ingested once).
     """
     stays = landing_stream(spark, landing, STAY_SCHEMA).dropDuplicates(["stay_id"])
-    q = _run(stays.writeStream.format("parquet").option("path", out).outputMode("append"),
+    q = run_stream(stays.writeStream.format("parquet").option("path", out).outputMode("append"),
              checkpoint, continuous, "stay_ingest")
     return q if continuous else spark.read.parquet(out)
 
@@ -101,7 +101,7 @@ def daily_admissions(spark: SparkSession, landing: str, out: str, checkpoint: st
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{out}/batch={batch_id}")
 
-    q = _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, continuous,
+    q = run_stream(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, continuous,
              "daily_admissions")
     if continuous:
         return q
@@ -126,7 +126,7 @@ def lab_abnormal_counts(spark: SparkSession, landing: str, out: str, checkpoint:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{out}/batch={batch_id}")
 
-    q = _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, continuous,
+    q = run_stream(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, continuous,
              "lab_abnormal_counts")
     if continuous:
         return q
@@ -162,7 +162,7 @@ def readmission_alerts(spark: SparkSession, landing: str, out: str, checkpoint:
             f"{alerts_dir}/batch={batch_id}")
         new.unpersist()
 
-    q = _run(landing_stream(spark, landing, STAY_SCHEMA).writeStream.foreachBatch(process),
+    q = run_stream(landing_stream(spark, landing, STAY_SCHEMA).writeStream.foreachBatch(process),
              checkpoint, continuous, "readmission_alerts")
     if continuous:
         return q
@@ -240,7 +240,7 @@ def patient_updates(spark: SparkSession, register: DataFrame, landing: str, out:
         patients.unpersist()
 
     stream = landing_stream(spark, landing, UPDATE_SCHEMA).withColumn("_batch_time", F.current_timestamp())
-    q = _run(stream.writeStream.foreachBatch(process),
+    q = run_stream(stream.writeStream.foreachBatch(process),
              checkpoint, continuous, "patient_updates")
     if continuous:
         return q
