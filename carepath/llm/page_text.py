@@ -22,28 +22,52 @@ from pyspark.sql import functions as F
 from carepath.sources.tables import cut_lineage, read_table
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|svg)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|svg)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^<>])*+)>|<[!?][^>]*>",
     re.S | re.I,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that flow within a block; all others start and end one.
 INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements that end an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
-#: Elements and words in class names that mark what is not main text.
+#: Elements, class names and roles that mark what is not main text.
 ASIDE = frozenset(
     "head nav header footer aside form button menu navbar navigation sidebar ad ads advert adverts advertisement banner sponsored "
-    "promo cookie cookies consent notice notices comment comments breadcrumb breadcrumbs related share social subscribe newsletter popup modal".split()
+    "promo cookie cookies consent notice notices comment comments breadcrumb breadcrumbs related share social subscribe newsletter popup modal "
+    "site-header site-footer page-header page-footer cookie-notice cookie-banner share-buttons social-share related-posts related-articles comment-list comments-area".split()
 )
 MAIN = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3"))
+#: Elements that are text themselves, whatever their class names say.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
 LEAST_CLASS = 3
 #: A host with fewer pages shows no template; element names decide there.
 LEAST_PAGES = 5
 
 
+def labels(attributes: str) -> list[str]:
+    """Class names and roles of a tag without their digits, and the words of its id after a ``#``.
+
+    Ids tell elements apart but say nothing about what they hold: those of headings are made from their text.
+    """
+    found = set()
+    for m in NAMES.finditer(attributes):
+        value = (m[2] or m[3] or m[4] or "").lower()
+        if m[1].lower() == "id":
+            found.update(f"#{word}" for word in re.findall(r"[a-z]+", value))
+        else:
+            found.update(re.sub(r"[^a-z_-]+", "", name) for name in value.split())
+    return sorted(found - {""})
+
+
+def is_aside(element: str, names_only: bool = False) -> bool:
+    """Whether an open element, by its name or one of its labels, is not main text."""
+    name, *named = element.split(".")
+    return name in ASIDE or not (names_only or name in PROSE or ASIDE.isdisjoint(named))
+
+
 def walk(page: str) -> Iterator[tuple[tuple[str, ...], str, str]]:
     """(open elements, element that starts or "", text before the next tag) through a page, in order.
 
@@ -74,9 +98,8 @@ def walk(page: str) -> Iterator[tuple[tuple[str, ...], str, str]]:
                     break
                 if element not in INLINE:
                     break
-        labels = sorted({w for m in NAMES.finditer(tag[4]) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())})
         if name not in VOID:
-            path.append(name if name in ("html", "body") else ".".join([name, *labels]))  # their class names differ between pages
+            path.append(name if name in ("html", "body") else ".".join([name, *labels(tag[4])]))  # their class names differ between pages
         yield tuple(path), name, ""
     if at < len(page):
         yield tuple(path), "", page[at:]
@@ -145,7 +168,7 @@ def main_slot(elements: list[tuple[str, int]], repeated: list[tuple[str, int]])
         return None
     slot = max((token for token, n in varying.items() if 2 * n > varying[""]), key=lambda token: (len(token.split(">")) if token else 0, token))
     path = slot.split(">")
-    if path[-1].split(".")[0] in HEADINGS:
+    if path[-1].split(".")[0] in PROSE:  # one long paragraph on each page: the text is what holds it
         path.pop()
     shared = [
         next((k for k, (a, b) in enumerate(zip(path, token.split(">"))) if a != b), min(len(path), token.count(">")))
@@ -190,13 +213,21 @@ def host_templates(pages: DataFrame) -> DataFrame:
 def main_text(page: str, slot: str | None = None, region: str | None = None, repeated: frozenset[int] = frozenset()) -> str:
     """Blocks of the region that the host's template leaves open, one per line.
 
-    Texts in ``repeated`` belong to the template; they stay only on a page that
-    has nothing else, which is a copy of many others.  Without a region, or on a
+    Texts in ``repeated`` belong to the template where they stand outside the
+    slot and the article around it; there they stay only on a page that has
+    nothing else.  Inside, a text stays however many pages have it.  Without a region, or on a
     page without text in it, the article elements count; without one, all text.
     Elements that ``ASIDE`` names are left out unless the slot or article lies in them.
     """
     found = list(blocks(page))
-    texts = [(path, pieces) for path, pieces in found if block_code(">".join(path), joined(x for _, x in pieces)) not in repeated] if repeated else found
+    inside = tuple(slot.split(">")) if slot and slot.split(">")[-1] not in ("html", "body") else None
+    article = next((k for k, x in enumerate(inside or (), 1) if x.split(".")[0] == "article"), None)
+    within = inside[:article] if inside else None
+
+    def own(path: tuple[str, ...], pieces: list) -> bool:
+        return within is not None and path[: len(within)] == within or block_code(">".join(path), joined(x for _, x in pieces)) not in repeated
+
+    texts = [block for block in found if own(*block)] if repeated else found
 
     def chosen(texts: list, begins: Callable[[tuple[str, ...]], int | None], names_only: bool = False) -> str:
         """Text of the pieces for which ``begins`` gives the number of elements that enclose the main text."""
@@ -205,7 +236,7 @@ def main_text(page: str, slot: str | None = None, region: str | None = None, rep
             kept = []
             for path, text in pieces:
                 start = begins(path)
-                if start is not None and all(ASIDE.isdisjoint(x.split(".")[: 1 if names_only else None]) for x in path[start:]):
+                if start is not None and not any(is_aside(x, names_only) for x in path[start:]):
                     kept.append(text)
             lines.append(joined(kept))
         return "\n".join(x for x in lines if x)
@@ -225,7 +256,7 @@ def main_text(page: str, slot: str | None = None, region: str | None = None, rep
         return next((k for k, x in enumerate(path, 1) if x.split(".")[0] in MAIN), None)
 
     if any(in_article(path) for path, _ in found):
-        return chosen(texts, in_article) or chosen(found, in_article)
+        return chosen(found, in_article)
     return chosen(texts, lambda path: 0) or chosen(texts, lambda path: 0, names_only=True)
 
 

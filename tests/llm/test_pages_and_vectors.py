@@ -56,6 +56,26 @@ def test_names_around_the_article_do_not_count(body):
         assert page_text.main_text("<html>" + body.format("<nav>menu</nav>" + story) + "</html>") == "story"
 
 
+@pytest.mark.parametrize("count", [4, 5, 12])
+def test_text_that_all_articles_share_stays(spark, count):
+    """Made up for the test: articles that begin with the same sentence, with ids made from their headings."""
+    page = lambda k: (
+        f"<html><body><nav>menu</nav><div class=note>Same notice</div><article><h1>Title {k}</h1><p title=don't>Our reporter writes:</p>"
+        f"<h2 id='related-work'>Related work</h2><h2 id=header-files>Header files {k}</h2><p id='comments-1' class='share'>Story {k} " + f"w{k} " * 40 + "</p>"
+        "<div class='related'>Read on</div></article><footer>foot</footer></body></html>"
+    )
+    rows = [(k, f"http://news.org/{k}", page(k)) for k in range(count)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        k: f"Title {k}\nOur reporter writes:\nRelated work\nHeader files {k}\nStory {k} " + " ".join([f"w{k}"] * 40) for k in range(count)
+    }
+
+
+def test_unfinished_tags_do_not_stall():
+    assert page_text.main_text("<p " + 'a="b" ' * 5000) != ""
+    assert page_text.main_text("<p>a <b title='x > y'>c</b> 3 < 4") == "a c 3 < 4"
+
+
 def direct_search(rows, k=5):
     kept = [(i, np.floor(256 * np.array(v, float)).astype(int)) for i, v in rows if i is not None and v and all(x is not None and np.isfinite(x) for x in v)]
     out = []
