@@ -34,10 +34,10 @@ SHARDS = 4
 SLICE_BYTES = 1 << 20
 #: Bytes of word codes counted at once, and phrases that a task holds while it counts texts.
 COUNTED_BYTES = 4 << 20
-HELD_PHRASES = 200_000
-#: Bits of the filter that holds all frequent phrases: 16 MB, however large the corpus.
+HELD_PHRASES = 100_000
+#: Bits of the filter that holds all frequent phrases: 8 MB, however large the corpus.
 #: The fuller it is, the more rare phrases are counted in vain.
-FILTER_BITS = 27
+FILTER_BITS = 26
 
 PIECE_BREAK = re.compile(rb"[.,;:!?\n-\r]")
 _ENDS_PIECE = np.zeros(256, bool)
@@ -120,13 +120,12 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _counted(filters):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = filters.value
-        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("lang", "codes"))))
+        rows = ((lang, codes.as_py()) for batch in batches for lang, codes in zip(batch.column("lang").to_pylist(), batch.column("codes")))
         for lang, parts in gathered(rows, COUNTED_BYTES):
             for size, _, hashes, done in phrases(np.frombuffer(b"\0\0\0\0".join(parts), "<u4"), lang, now, before):
                 found, n = np.unique(hashes[~done], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(np.full(len(found), size, np.int32)), pa.array(n)], names=["hash", "size", "n"]
-                )
+                size_and_left = (pa.array(np.full(len(found), x, np.int32)) for x in (size, SHARDS - 1))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *size_and_left, pa.array(n)], names=["hash", "size", "left", "n"])
 
     return run
 
@@ -150,10 +149,11 @@ def frequent_filter(coded: str, spark: SparkSession, threshold: int) -> np.ndarr
         before = seen[step - SHARDS] if step >= SHARDS else None
         filters = spark.sparkContext.broadcast((current.view(np.uint8), None if before is None else before.view(np.uint8)))
         shard = spark.read.schema("lang string, codes binary").parquet(f"{coded}/shard={step % SHARDS}")
-        counts = shard.mapInArrow(_counted(filters), "hash long, size int, n long").withColumn("since", F.lit(step))
+        # ``left``: shards that a phrase has yet to see.
+        counts = shard.mapInArrow(_counted(filters), "hash long, size int, left int, n long")
         if pending is not None:
             counts = counts.unionByName(pending)
-        counts = written(counts.groupBy("hash", "size").agg(F.sum("n").alias("n"), F.min("since").alias("since")), "phrase-counts")
+        counts = written(counts.groupBy("hash", "size").agg(F.min("left").alias("left"), F.sum("n").alias("n")), "phrase-counts")
         found = _filter_words(counts, threshold).toArrow()
         filters.destroy()
         word, bits, leads = (found.column(c).fill_null(0).to_numpy() for c in ("word", "bits", "leads"))
@@ -162,7 +162,7 @@ def frequent_filter(coded: str, spark: SparkSession, threshold: int) -> np.ndarr
         current = current.copy()
         current[word] |= bits
         # Frequent phrases are in the filter now; others stay until they have seen every shard.
-        pending = counts.where((F.col("n") < threshold) & (F.col("since") > step + 1 - SHARDS))
+        pending = counts.where((F.col("n") < threshold) & (F.col("left") > 0)).withColumn("left", F.col("left") - 1)
         step += 1
         if step > SHARDS:
             seen[step - SHARDS - 1] = None
