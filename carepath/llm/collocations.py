@@ -32,9 +32,8 @@ LONGEST = 5
 SHARDS = 4
 #: Text handled at once; longer texts are cut between pieces.
 SLICE_BYTES = 1 << 20
-#: Bytes of word codes counted at once, and phrases that a task holds while it counts texts.
+#: Bytes of word codes counted at once.
 COUNTED_BYTES = 4 << 20
-HELD_PHRASES = 100_000
 #: Bits of the filter that holds all frequent phrases: 8 MB, however large the corpus.
 #: The fuller it is, the more rare phrases are counted in vain.
 FILTER_BITS = 26
@@ -170,30 +169,19 @@ def frequent_filter(coded: str, spark: SparkSession, threshold: int) -> np.ndarr
 
 
 def _named(bits):
-    def batch(texts: dict[tuple, str | None], counts: dict[tuple, int]) -> pa.RecordBatch:
-        langs, sizes = [key[0] for key in texts], [key[1] for key in texts]
-        columns = [pa.array(langs, pa.string()), pa.array(texts.values(), pa.string()), pa.array(sizes, pa.int32()), pa.array([counts[key] for key in texts], pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, counts = {}, defaultdict(int)
         for lang, data in slices(batches):
             starts, ends, words, codes = coded_words(data)
             number = np.cumsum(codes != 0) - 1
-            texts[lang, 0, 0] = None
-            counts[lang, 0, 0] += len(words)
+            texts, sizes, counts = [None], [0], [len(words)]
             for size, at, hashes, _ in phrases(codes, lang, bits.value):
                 first = number[at[_contains(bits.value, hashes)]]
-                found, one, n = np.unique(chain_hashes(words, first, first + size), return_index=True, return_counts=True)
-                for value, at_word, times in zip(found.tolist(), first[one].tolist(), n.tolist()):
-                    key = lang, size, value
-                    counts[key] += times
-                    if key not in texts:
-                        texts[key] = b" ".join(data[starts[at_word] : ends[at_word + size - 1]].split()).decode()
-            if len(texts) >= HELD_PHRASES:
-                yield batch(texts, counts)
-                texts, counts = {}, defaultdict(int)
-        yield batch(texts, counts)
+                _, one, n = np.unique(chain_hashes(words, first, first + size), return_index=True, return_counts=True)
+                texts += [b" ".join(data[a:b].split()) for a, b in zip(starts[first[one]].tolist(), ends[first[one] + size - 1].tolist())]
+                sizes += [size] * len(n)
+                counts += n.tolist()
+            columns = [pa.array([lang] * len(texts)), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n"])
 
     return run
 
