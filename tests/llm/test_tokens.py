@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from carepath.llm import tokens
 
 PARTS = [
-    "a", "word", "Bé", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\x1c", "\u0085", " ", " ", " ", "​", "　",
+    "a", "word", "Bé", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\x1c", "\u0085", "\u00a0", "\u1680", "\u2003", "\u200b", "\u3000",
     ".", "!?", "'s", "1", "23", "ñ", "й", "中", "か", "한", "<|endoftext|>",
 ]
 
