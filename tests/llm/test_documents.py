@@ -180,6 +180,29 @@ def test_clean_documents_keep_their_text(spark, empty_documents):
     assert substring_dedup.without_repeats(empty_documents).count() == 0
 
 
+def test_repeated_passages_go_whole(spark):
+    rng = np.random.default_rng(11)
+    vocabulary = np.array([f"{chr(97 + k % 26)}{k}" * (1 + k % 3) for k in range(5000)])
+    passages = [" ".join(rng.choice(vocabulary, 50)) for _ in range(400)]
+    own = [(" ".join(rng.choice(vocabulary, 40)), " ".join(rng.choice(vocabulary, 40))) for _ in range(1200)]
+    rows = [(i, f"{a} {passages[i % 400]}\n{b}") for i, (a, b) in enumerate(own)]
+    cleaned = {r.doc_id: r for r in substring_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(cleaned[i].text == rows[i][1] for i in range(400))
+    # A word beside a passage may have the same 8-bit code as the one beside its first copy, and then goes too.
+    extra = [cleaned[i].removed_words - 50 for i in range(400, 1200)]
+    assert min(extra) == 0 and sum(extra) <= 20
+    assert all(cleaned[i].text == f"{own[i][0]} {own[i][1]}" for i, more in enumerate(extra, 400) if not more)
+
+
+def test_short_lines_and_scripts_without_spaces(spark):
+    rng = np.random.default_rng(12)
+    chinese = ["".join(chr(k) for k in rng.integers(0x4E00, 0x9000, 100)) for _ in range(3)]
+    line = words(13, "notice")
+    rows = [(1, chinese[0] + chinese[1]), (2, chinese[2] + chinese[1]), (3, f"{words(40, 'a')}\n{line}"), (4, f"{words(40, 'b')}\n{line}"), (5, f"{PASSAGE} {words(9, 'c')} {PASSAGE}")]
+    cleaned = {r.doc_id: r.text for r in substring_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cleaned == dict(rows) | {2: chinese[2], 5: f"{PASSAGE} {words(9, 'c')} "}
+
+
 def test_shares_fill_siblings_first(spark):
     leaves = spark.createDataFrame(
         [("a", "x", "1", 10.0), ("a", "x", "2", 100.0), ("a", "y", "1", 100.0), ("b", "x", "1", 500.0)], "domain string, language string, source string, capacity double"
