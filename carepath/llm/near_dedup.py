@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.components import connected_components, star_links
-from carepath.llm.words import column_bytes, shingles, sorted_groups
+from carepath.llm.words import column_bytes, rows_of, shingles, sorted_groups, text_hashes
 from carepath.sources.tables import cut_lineage, read_table
 
 COORDINATES = 32
@@ -46,14 +46,15 @@ def _signed(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, signatures = [], [], []
-            for text in column_bytes(batch.column("text")):
+            texts = column_bytes(batch.column("text"))
+            for text in texts:
                 found = shingles(text, width)
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 signatures.append(signature(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))],
-                names=["doc_id", "n_shingles", "digest", "signature"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.list_(pa.int32())), text_hashes(texts)],
+                names=["doc_id", "n_shingles", "digest", "signature", "text_hash"],
             )
 
     return run
@@ -118,8 +119,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     may not be below 80, for which the signature is laid out.
 
     Returns one row per row of ``documents``: doc_id, n_shingles, component_id
-    (the smallest doc_id reachable over links) and kept (doc_id equals
-    component_id).  A null or empty text has no shingles and stands alone.  A
+    (the smallest doc_id reachable over links), kept (doc_id equals
+    component_id) and text_hash, which tells rows with one doc_id apart.  A null or empty text has no shingles and stands alone.  A
     row without doc_id takes part through copies of its text alone.  Other columns
     are ignored, and repeated rows give repeated results.
     """
@@ -127,7 +128,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         raise ValueError("signatures are laid out for similarities of 80 percent and more")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     signed = cut_lineage(
-        texts.mapInArrow(_signed(width), "doc_id long, n_shingles long, digest binary, signature array<int>")
+        texts.mapInArrow(_signed(width), "doc_id long, n_shingles long, digest binary, signature array<int>, text_hash long")
     )
     sets = (
         signed.where("n_shingles > 0")
@@ -164,7 +165,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     )
     component = F.coalesce("component", "doc_id")
     return signed.join(groups, "digest", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash"
     )
 
 
@@ -174,6 +175,9 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``documents`` that stand for their group: one document of each group stays."""
-    kept = near_duplicates(documents, width, percent).where("kept").select("doc_id").distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """The rows of ``documents`` that stand for their group: one document of each group stays.
+
+    Of rows that repeat both doc_id and text, one stays.
+    """
+    kept = near_duplicates(documents, width, percent).where("kept")
+    return rows_of(documents, kept).dropDuplicates(["__id", "__text"]).select(*documents.columns)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.text_stats import labelled_sample, text_counts
+from carepath.llm.words import rows_of
 from carepath.sources.tables import cut_lineage, read_table
 
 #: Labelled documents that rules are learned from, at most.
@@ -133,8 +134,9 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``SAMPLE_ROWS`` are used.  Without usable labels there are no learned rules.
 
     Returns one row per row of ``documents``: doc_id, n_words, word_chars,
-    n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and rule (the
-    learned rule that rejects it, else 0).  A null text has no words.
+    n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, rule (the
+    learned rule that rejects it, else 0) and text_hash, which tells rows with
+    one doc_id apart.  A null text has no words.
     """
     counts = with_measures(cut_lineage(text_counts(documents)))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -143,10 +145,15 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     rules = learn_rules({m: sample[m].to_numpy(float) for m in MEASURES}, sample["quality"].to_numpy() == 0)
     return counts.withColumns({"base_failed": base_failed, "rule": rejected_by(rules)}).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("rule") == 0)).alias("kept"), "rule",
+        (~F.col("base_failed") & (F.col("rule") == 0)).alias("kept"), "rule", "text_hash",
     )
 
 
+def accepted(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that ``judge`` keeps, repeated rows included."""
+    return rows_of(documents, judge(documents, labels).where("kept")).select(*documents.columns)
+
+
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule verdicts for the whole document table."""
     return judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

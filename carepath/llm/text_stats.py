@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepath.llm.words import WORD_BREAK, column_bytes, window_hashes, word_hashes
+from carepath.llm.words import WORD_BREAK, column_bytes, text_hashes, window_hashes, word_hashes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_distinct_words")
 SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
@@ -51,21 +51,22 @@ def count_text(text: bytes) -> tuple[int, ...]:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [count_text(text) for text in column_bytes(batch.column("text"))]
+        texts = column_bytes(batch.column("text"))
+        rows = [count_text(text) for text in texts]
         columns = zip(*rows) if rows else [[]] * len(COUNTS)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns)], names=["doc_id", *COUNTS]
+            [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns), text_hashes(texts)], names=["doc_id", *COUNTS, "text_hash"]
         )
 
 
 def text_counts(documents: DataFrame) -> DataFrame:
-    """doc_id and the ``COUNTS`` of every row's whole text; a null text has none of anything.
+    """doc_id, the ``COUNTS`` of every row's whole text and its text_hash; a null text has none of anything.
 
     Words are runs of characters other than space and tab to carriage return.
     ``n_dup_lines`` counts lines with a word that equal an earlier line.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(_counted, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS))
+    return texts.mapInArrow(_counted, "doc_id long, " + ", ".join(f"{c} long" for c in (*COUNTS, "text_hash")))
 
 
 def held_out(doc_id) -> F.Column:

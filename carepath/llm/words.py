@@ -11,6 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 WORD_BREAK = re.compile(rb"[\x09-\x0d ]")
 #: Bytes hashed at once; longer texts are hashed piece by piece, cut between words.
@@ -109,6 +112,24 @@ def column_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def text_hashes(texts: list[bytes]) -> pa.Array:
+    """One hash per whole text, the one that Spark's ``xxhash64`` gives."""
+    return pa.array(np.array([xxhash.xxh64_intdigest(text, 42) for text in texts], np.uint64).view(np.int64))
+
+
+def rows_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose doc_id and text are among ``chosen`` (doc_id, text_hash), with both as columns __id and __text.
+
+    Rows that share a doc_id, or have none, are told apart by their texts.  A null text counts as empty.
+    """
+    def key(doc_id: Column) -> Column:
+        return F.coalesce(doc_id.cast("long"), F.lit(-(2**63)))
+
+    keys = chosen.select(key(F.col("doc_id")).alias("__id"), F.col("text_hash").alias("__text")).distinct()
+    named = documents.withColumns({"__id": key(F.col("doc_id")), "__text": F.xxhash64(F.coalesce(F.col("text").cast("binary"), F.lit(b"")))})
+    return named.join(keys, ["__id", "__text"], "left_semi").select(*documents.columns, "__id", "__text")
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Split a stream that is sorted by ``keys`` into one table per key.
 

@@ -180,6 +180,16 @@ def test_clean_documents_keep_their_text(spark, empty_documents):
     assert substring_dedup.without_repeats(empty_documents).count() == 0
 
 
+def test_filters_judge_each_row_by_its_own_text(spark, labels):
+    good, bad = " ".join(f"{chr(97 + k % 26)}word{k}" for k in range(120)), "spam " * 120
+    rows = [(None, good), (None, bad), (7, good + " more"), (7, bad), (7, good + " more"), (8, None), (None, words(90, "other")), (None, words(90, "other"))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert not [r for r in quality_rules.accepted(df, labels.limit(0)).collect() if r.text in (None, bad)]
+    assert quality_rules.accepted(df, labels.limit(0)).count() == 5
+    single = near_dedup.without_near_duplicates(df).collect()  # a row without doc_id has no near duplicates, only copies
+    assert sorted(map(str, map(tuple, single))) == sorted(map(str, {(None, good), (7, good + " more"), (7, bad), (8, None), (None, words(90, "other"))}))
+
+
 def test_repeated_passages_go_whole(spark):
     rng = np.random.default_rng(11)
     vocabulary = np.array([f"{chr(97 + k % 26)}{k}" * (1 + k % 3) for k in range(5000)])
