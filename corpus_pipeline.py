@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carepath.llm.near_dedup import without_near_duplicates
 from carepath.llm.packing import pack_documents
-from carepath.llm.quality_rules import judge
+from carepath.llm.quality_rules import accepted
 from carepath.llm.source_mixing import WEIGHTS, by_length, mix
 from carepath.llm.substring_dedup import without_repeats
 from carepath.llm.tokens import tokenizer_file
@@ -21,8 +21,7 @@ from carepath.sources.tables import read_table, run_dir
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    kept = judge(docs, read_table(spark, data_dir, "labels")).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    return accepted(docs, read_table(spark, data_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
