@@ -3,20 +3,25 @@
 A token budget is shared out from the root by weight.  A node that cannot fill
 its share gives the rest to its siblings, and only what all of them cannot
 fill goes to the siblings of their parent.  Each source then supplies whole
-epochs of its documents and a prefix of the next one, in seeded order.  What the
-prefix leaves of the budget goes to the shortest other documents of the source.
+epochs of its documents and a prefix of the next one, in seeded order.  The
+prefix ends with the document that reaches the budget.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from carepath.llm.tokens import shared_encoder, tokenizer_file
 from carepath.sources.tables import cut_lineage, read_table
 
 LEVELS = ("domain", "language", "source")
-#: Documents per step of the search for the end of a prefix, on average.
-STEP_DOCUMENTS = 1000
+#: Tokens by which a budget may miss a whole number through floating point.
+ROUNDING = 1e-3
 LONG_TEXT_WORDS = 400
 #: Target weights of a production mix; nodes not named weigh 1.
 WEIGHTS = {
@@ -27,7 +32,7 @@ WEIGHTS = {
 
 
 def count_words() -> Column:
-    """Words of the text column; they stand for its tokens."""
+    """Words of the text column."""
     return F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
@@ -63,86 +68,72 @@ def leaf_budgets(leaves: DataFrame, weights: dict[tuple[str, ...], float], budge
     return plan
 
 
-def _in_prefix(mark: str) -> Column:
-    """Whether a document is in the prefix of its source; ``mark`` starts the column names."""
-    place, words, rest, steps, end_step, last = (F.col(f"{mark}{x}") for x in ("place", "words", "rest", "steps", "end_step", "last"))
-    step = F.floor((place / 2.0**64 + 0.5) * steps)
-    return F.coalesce((words <= rest) & ((step < end_step) | (step == end_step) & (place <= last)), F.lit(False))
+def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """``documents`` with the number of tokens in place of text, the end id of each document included."""
+    kept = [c for c in documents.columns if c != "text"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(vocabulary)
+        for batch in batches:
+            tokens = [len(ids) // 4 + 1 for ids in encoder.encode(batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(tokens, pa.int64())], names=[*kept, "tokens"])
 
+    schema = T.StructType([documents.schema[c] for c in kept]).add("tokens", "long")
+    return documents.select(*kept, "text").mapInArrow(count, schema)
 
-def _shortest(left: DataFrame) -> DataFrame:
-    """The shortest documents that fit the spare budget of each source.
 
-    These are all with up to ``all_to`` words, and those with ``some_of`` words up to place ``some_to``.
+def prefix_ends(documents: DataFrame, plan: DataFrame) -> DataFrame:
+    """The last place inside the prefix of each source that ends before its last document.
+
+    ``documents`` holds the levels, place and tokens; ``plan`` the levels, rest
+    (tokens wanted) and steps.  The first search goes over equal ranges of
+    places and the second over the documents of one range, so neither orders a
+    whole source.
     """
-    shorter = Window.partitionBy(*LEVELS).orderBy("words").rowsBetween(Window.unboundedPreceding, -1)
-    lengths = left.groupBy(*LEVELS, "words", "spare").agg(F.count("*").alias("documents"))
-    room = F.col("spare") - F.coalesce(F.sum(F.col("words") * F.col("documents")).over(shorter), F.lit(0))
-    lengths = lengths.withColumn("fit", F.least("documents", F.floor(room / F.col("words")))).where("fit > 0")
-    whole = F.col("fit") == F.col("documents")
-    ends = lengths.groupBy(*LEVELS).agg(
-        F.coalesce(F.max(F.when(whole, F.col("words"))), F.lit(0)).alias("all_to"), F.max(F.when(~whole, F.col("words"))).alias("some_of"), F.max(F.when(~whole, F.col("fit"))).alias("fit")
-    )
-    number = F.count("*").over(Window.partitionBy(*LEVELS).orderBy("place"))
+    step = F.floor((F.col("place") / 2.0**64 + 0.5) * F.col("steps"))
+    placed = documents.join(plan.where("rest > 0"), list(LEVELS)).withColumn("step", step)
+    by_step = Window.partitionBy(*LEVELS).orderBy("step")
+    steps = placed.groupBy(*LEVELS, "step", "rest").agg(F.sum("tokens").alias("tokens")).withColumn("reached", F.sum("tokens").over(by_step))
+    last_steps = steps.where("reached >= rest and reached - tokens < rest").select(*LEVELS, "step", (F.col("reached") - F.col("tokens")).alias("before"))
     # Written first, so that Spark can split a source with very many documents in the join.
-    some = cut_lineage(left.drop("spare").join(ends, list(LEVELS)).where("words = some_of"))
-    some = some.withColumn("number", number).where("number <= fit")
-    return ends.drop("fit").join(some.groupBy(*LEVELS).agg(F.max("place").alias("some_to")), list(LEVELS), "left")
+    inside = placed.join(cut_lineage(last_steps), [*LEVELS, "step"])
+    reached = F.col("before") + F.sum("tokens").over(Window.partitionBy(*LEVELS).orderBy("place"))  # equal places count together
+    return inside.withColumn("reached", reached).where("reached >= rest").groupBy(*LEVELS).agg(F.min("place").alias("last"))
 
 
-def mix(documents: DataFrame, domain: Column, weights: dict[tuple[str, ...], float], share: float, epochs: int, seed: int = 17) -> DataFrame:
-    """Documents drawn so that the words of each domain, language and source follow ``weights``.
+def mix(
+    documents: DataFrame, domain: Column, weights: dict[tuple[str, ...], float], share: float, epochs: int, vocabulary: str, seed: int = 17
+) -> DataFrame:
+    """Documents drawn so that the tokens of each domain, language and source follow ``weights``.
 
-    The budget is ``share`` of all words.  ``domain`` is computed from the
-    columns of ``documents``, which include lang, source and text; a null or
-    empty name counts as an unnamed node.  A source gives each document up to
-    ``epochs`` times.  Its last epoch is the longest prefix, in an order set by
-    ``seed``, that fits its budget, without documents that are longer than the
-    budget; then the shortest others, until none fits.  Documents without words
-    come with every prefix.
+    The budget is ``share`` of all tokens, counted with the tokenizer file
+    ``vocabulary``; each document has one more for its end, so a null or empty
+    text counts as one.  ``domain`` is computed from the columns of
+    ``documents``, which include doc_id, lang, source and text; a null or empty
+    name counts as an unnamed node.  A source gives each document up to
+    ``epochs`` times.  Its last epoch is the shortest prefix, in an order set
+    by ``seed``, that reaches its budget.
 
     Returns the columns of ``documents`` and epoch (from 0; replaces a column of
     that name).  Repeated rows are drawn together.
     """
     names = {"domain": domain, "language": F.col("lang"), "source": F.col("source")}
-    place = {f"__{k}": F.coalesce(v.cast("string"), F.lit("")) for k, v in names.items()}
-    order = F.xxhash64(F.lit(seed), "doc_id", "text")
-    narrow = documents.select(*(v.alias(k[2:]) for k, v in place.items()), order.alias("place"), count_words().alias("words"))
-    narrow = cut_lineage(narrow)
-    sizes = narrow.groupBy(*LEVELS).agg(F.sum("words").alias("words"), F.count("*").alias("documents"))
-    leaves = sizes.withColumn("capacity", F.col("words") * epochs)
-    budgets = leaf_budgets(leaves, weights, F.sum("words") * share)
+    node = {f"__{k}": F.coalesce(v.cast("string"), F.lit("")) for k, v in names.items()}
+    place = F.xxhash64(F.lit(seed), "doc_id", "text")
+    narrow = cut_lineage(count_tokens(documents.select(*(v.alias(k[2:]) for k, v in node.items()), place.alias("place"), "text"), vocabulary))
+    leaves = narrow.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents"))
+    leaves = cut_lineage(leaves.withColumn("capacity", F.col("tokens") * epochs))
+    budgets = leaf_budgets(leaves, weights, F.sum("tokens") * share)
     # A share may miss a whole number of epochs by a rounding error.
-    whole = F.coalesce(F.floor(F.try_divide(F.col("budget") + 1e-3, "words")), F.lit(0))
-    plan = cut_lineage(
-        leaves.join(budgets, list(LEVELS)).withColumn("whole", F.least(whole, F.lit(epochs)))
-        .withColumn("rest", F.when(F.col("whole") < epochs, F.col("budget") - F.col("whole") * F.col("words")).otherwise(-1.0))
-        .select(*LEVELS, "whole", "rest", F.ceil(F.col("documents") / STEP_DOCUMENTS).alias("steps"))
-    )
-    # Find the last place inside each prefix: first the step that holds it, then the document.
-    step = F.floor((F.col("place") / 2.0**64 + 0.5) * F.col("steps"))
-    placed = narrow.join(plan, list(LEVELS)).where("words <= rest").withColumn("step", step)
-    stepped = placed.groupBy(*LEVELS, "step").agg(F.sum("words").alias("step_words"))
-    before = Window.partitionBy(*LEVELS).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    stepped = stepped.withColumn("before", F.coalesce(F.sum("step_words").over(before), F.lit(0)))
-    ends = stepped.join(plan, list(LEVELS)).where("before <= rest and before + step_words > rest").select(*LEVELS, "step", "before")
-    running = F.sum("words").over(Window.partitionBy(*LEVELS, "step").orderBy("place")) + F.col("before")
-    inside = placed.join(ends, [*LEVELS, "step"]).withColumn("running", running).where("running <= rest")
-    lasts = inside.groupBy(*LEVELS).agg(F.max("place").alias("last"), F.max("running").alias("used"))
-    firsts = ends.select(*LEVELS, F.col("step").alias("end_step"), "before")
-    # Without an end, all documents that are not too long fit.
-    end_step = F.coalesce("end_step", F.when(F.col("rest") > 0, F.col("steps") + 1))
-    prefixes = plan.join(firsts, list(LEVELS), "left").join(lasts, list(LEVELS), "left").select(
-        *LEVELS, "whole", "rest", "steps", end_step.alias("end_step"), "last", (F.col("rest") - F.coalesce("used", "before")).alias("spare")
+    whole = F.least(F.floor((F.col("budget") + ROUNDING) / F.col("tokens")), F.lit(epochs))
+    rest = F.col("budget") - F.col("whole") * F.col("tokens")
+    plan = leaves.join(budgets, list(LEVELS)).withColumn("whole", whole).select(
+        *LEVELS, "whole", F.when((F.col("whole") < epochs) & (rest > ROUNDING), rest).otherwise(0.0).alias("rest"), F.ceil(F.sqrt("documents")).alias("steps")
     )
-    prefixes = cut_lineage(prefixes)
-    left = narrow.join(prefixes, list(LEVELS)).where(~_in_prefix("") & F.col("words").between(1, F.col("spare")))
-    fillers = _shortest(cut_lineage(left.select(*LEVELS, "place", "words", "spare")))
-    cuts = prefixes.join(fillers, list(LEVELS), "left")
-    cuts = cut_lineage(cuts.select(*(F.col(x).alias(f"__{x}") for x in cuts.columns)))  # so that Spark can split a source with very many documents in the join
-    drawn = documents.drop("epoch").withColumns(place).withColumns({"__place": order, "__words": count_words()}).join(cuts, [f"__{x}" for x in LEVELS])
-    filler = F.expr("__words > 0 and (__words <= __all_to or __words = __some_of and __place <= __some_to)")
-    times = F.col("__whole") + (_in_prefix("__") | F.coalesce(filler, F.lit(False))).cast("long")
+    plan = cut_lineage(plan)
+    cuts = plan.join(prefix_ends(narrow, plan), list(LEVELS), "left").select(*(F.col(x).alias(f"__{x}") for x in (*LEVELS, "whole", "last")))
+    drawn = documents.drop("epoch").withColumns(node).withColumn("__place", place).join(cut_lineage(cuts), list(node))
+    times = F.col("__whole") + F.coalesce(F.col("__place") <= F.col("__last"), F.lit(False)).cast("long")
     drawn = drawn.where(times > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), times - 1)))
     return drawn.select(*documents.drop("epoch").columns, F.col("epoch").cast("int").alias("epoch"))
 
@@ -154,4 +145,4 @@ def by_length() -> Column:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole document table mixed to the production weights, each document up to four times."""
-    return mix(read_table(spark, data_dir, "documents"), by_length(), WEIGHTS, share=0.7, epochs=4)
+    return mix(read_table(spark, data_dir, "documents"), by_length(), WEIGHTS, share=0.7, epochs=4, vocabulary=tokenizer_file())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -221,37 +222,71 @@ def test_shares_fill_siblings_first(spark):
     assert {(r.domain, r.language, r.source): round(r.budget, 6) for r in found} == {("a", "x", "1"): 10, ("a", "x", "2"): 40, ("a", "y", "1"): 50, ("b", "x", "1"): 100}
 
 
-def test_mix_follows_weights(documents):
-    mixed = source_mixing.mix(documents, F.lit("all"), {("all", "en"): 3.0, ("all", "de"): 1.0, ("all", "fr"): 1.0, ("all", "es"): 1.0}, 0.3, 3)
+def direct_shares(leaves: dict[tuple, float], weights: dict[tuple, float], budget: float, path: tuple = ()) -> dict[tuple, float]:
+    """Budget of each leaf below ``path``: siblings fill up one by one, then the others share what is left."""
+    if path in leaves:
+        return {path: budget}
+    room = {}
+    for leaf, capacity in leaves.items():
+        if leaf[: len(path)] == path:
+            room[leaf[: len(path) + 1]] = room.get(leaf[: len(path) + 1], 0) + capacity
+    weight = {node: weights.get(node, 1.0) for node in room}
+    shares, open_nodes = {}, set(room)
+    while open_nodes:
+        level = (budget - sum(shares.values())) / sum(weight[n] for n in open_nodes)
+        full = {n for n in open_nodes if room[n] <= level * weight[n]}
+        shares |= {n: room[n] if full else level * weight[n] for n in full or open_nodes}
+        open_nodes = open_nodes - full if full else set()
+    return {leaf: x for node, part in shares.items() for leaf, x in direct_shares(leaves, weights, part, node).items()}
+
+
+@pytest.mark.parametrize("share, epochs", [(0.3, 1), (0.9, 3)])
+def test_mix_equals_direct_prefixes(documents, share, epochs):
+    weights = {("all", "en"): 3.0, ("all", "de"): 1.0, ("all", "fr"): 2.0}
+    mixed = source_mixing.mix(documents, F.lit("all"), weights, share, epochs, tokenizer_file())
     assert mixed.columns == [*documents.columns, "epoch"]
-    total = documents.agg(F.sum(source_mixing.count_words())).first()[0]
-    shares = {r[0]: r[1] / total for r in mixed.groupBy("lang").agg(F.sum(source_mixing.count_words())).collect()}
-    assert 0.12 < shares["en"] <= 0.15 and sum(shares.values()) <= 0.3
-    assert mixed.groupBy("doc_id", "epoch").count().where("count > 1").isEmpty()
-
-
-@pytest.mark.parametrize("longest, seed", [(5000, 1), (5000, 2), (3700, 3), (3700, 4)])
-def test_long_document_does_not_block_its_source(spark, longest, seed):
-    rows = [(i, words(10 + i, "s"), "en", "small") for i in range(20)] + [(20, words(longest, "l"), "en", "small")] + [(100 + i, words(100, "b"), "en", "big") for i in range(100)]
-    mixed = source_mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), F.lit("d"), {}, 0.5, 1, seed)
-    drawn = {r.doc_id for r in mixed.collect()}
-    size = {i: len(text.split()) for i, text, *_ in rows}
+    rows = documents.select("doc_id", "text", "lang", "source", F.xxhash64(F.lit(17), "doc_id", "text").alias("place")).collect()
+    sources = {}
+    for r in sorted(rows, key=lambda r: r.place):
+        sources.setdefault(("all", r.lang or "", r.source or ""), []).append((r.doc_id, len(encoded(r.text))))
+    sizes = {leaf: sum(n for _, n in docs) for leaf, docs in sources.items()}
+    budgets = direct_shares({leaf: n * epochs for leaf, n in sizes.items()}, weights, share * sum(sizes.values()))
+    want = set()
+    for leaf, docs in sources.items():
+        drawn = 0
+        for epoch, (doc_id, tokens) in ((e, d) for e in range(epochs) for d in docs):
+            if drawn >= budgets[leaf] - 1e-3:
+                break
+            want.add((doc_id, epoch))
+            drawn += tokens
+    assert sorted((r.doc_id, r.epoch) for r in mixed.collect()) == sorted(want)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_prefix_ends_with_the_document_that_reaches_the_budget(spark, seed):
+    rows = [(i, words(10 + i, "s"), "en", "small") for i in range(20)] + [(20, words(5000, "l"), "en", "small")] + [(100 + i, words(100, "b"), "en", "big") for i in range(100)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    drawn = {r.doc_id for r in source_mixing.mix(frame, F.lit("d"), {}, 0.5, 1, tokenizer_file(), seed).collect()}
+    size = {i: len(encoded(text)) for i, text, *_ in rows}
     budget = sum(size.values()) / 4
     for ids in (range(21), range(100, 200)):
-        rest = budget - sum(size[i] for i in ids if i in drawn)
-        assert 0 <= rest < min(size[i] for i in ids if i not in drawn)
+        assert budget <= sum(size[i] for i in ids if i in drawn) < budget + max(size[i] for i in ids)
 
 
 def test_mix_of_odd_rows(odd_documents, empty_documents):
-    whole = source_mixing.mix(odd_documents, F.lit(None), {}, 2.0, 2)
-    assert whole.where(F.length("text") > 0).count() == 2 * odd_documents.where(F.length("text") > 0).count()
+    whole = source_mixing.mix(odd_documents, F.lit(None), {}, 2.0, 2, tokenizer_file())
+    assert whole.count() == 2 * odd_documents.count()
     assert whole.columns == [*(c for c in odd_documents.columns if c != "epoch"), "epoch"]
-    assert source_mixing.mix(empty_documents, F.lit("d"), {}, 0.5, 1).count() == 0
+    assert source_mixing.mix(empty_documents, F.lit("d"), {}, 0.5, 1, tokenizer_file()).count() == 0
+
+
+@lru_cache
+def tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file())
 
 
 def encoded(text: str | None) -> np.ndarray:
-    tokenizer = encoded.__dict__.setdefault("tokenizer", Tokenizer.from_file(tokenizer_file()))
-    return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+    return np.array([*tokenizer().encode(text or "", add_special_tokens=False).ids, 0], "<u4")
 
 
 def test_pieces_encode_like_whole_texts(documents):
