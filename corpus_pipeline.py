@@ -39,7 +39,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw documents to the production weights, each once at most."""
-    return mix(docs, by_length(), WEIGHTS, share=0.8, epochs=1).select(*docs.columns)
+    return mix(docs, by_length(), WEIGHTS, share=0.8, epochs=1, vocabulary=tokenizer_file()).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
