@@ -108,6 +108,18 @@ def test_silhouette_matches_brute_force(spark):
     assert sample.count() == 20
 
 
+def test_silhouette_counts_equal_stays(spark):
+    """Stays at the same place weigh as many points, also where two clusters share a place."""
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 3, (120, 2)).astype(float)
+    lab = rng.integers(0, 3, 120)
+    pts = spark.createDataFrame(pd.DataFrame({"stay_id": [f"s{i:03d}" for i in range(120)], "cluster": lab.astype("int32"), "z_a": x[:, 0], "z_b": x[:, 1]}))
+    assert segments.weighted_points(pts).count() <= 27
+    rows, clusters, s = segments.silhouette(pts)
+    assert (rows, clusters) == (120, 3) and math.isclose(s, _brute_silhouette(x, lab), rel_tol=1e-9)
+    assert math.isclose(segments.silhouette(pts, pts)[2], s, rel_tol=1e-9)
+
+
 def test_kmeans_laws_and_pca_laws(spark, sf001):
     points = segments.stay_points(spark, sf001)
     assigned, inertia, means = segments.kmeans_best_of(points, 3, starts=3)
