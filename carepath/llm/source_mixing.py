@@ -91,11 +91,11 @@ def prefix_ends(documents: DataFrame, plan: DataFrame) -> DataFrame:
     whole source.
     """
     step = F.floor((F.col("place") / 2.0**64 + 0.5) * F.col("steps"))
-    placed = documents.join(plan.where("rest > 0"), list(LEVELS)).withColumn("step", step)
+    # Written first, so that Spark can split a source with very many documents in the join.
+    placed = cut_lineage(documents.join(plan.where("rest > 0"), list(LEVELS)).withColumn("step", step))
     by_step = Window.partitionBy(*LEVELS).orderBy("step")
     steps = placed.groupBy(*LEVELS, "step", "rest").agg(F.sum("tokens").alias("tokens")).withColumn("reached", F.sum("tokens").over(by_step))
     last_steps = steps.where("reached >= rest and reached - tokens < rest").select(*LEVELS, "step", (F.col("reached") - F.col("tokens")).alias("before"))
-    # Written first, so that Spark can split a source with very many documents in the join.
     inside = placed.join(cut_lineage(last_steps), [*LEVELS, "step"])
     reached = F.col("before") + F.sum("tokens").over(Window.partitionBy(*LEVELS).orderBy("place"))  # equal places count together
     return inside.withColumn("reached", reached).where("reached >= rest").groupBy(*LEVELS).agg(F.min("place").alias("last"))
