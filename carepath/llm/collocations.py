@@ -103,6 +103,8 @@ def phrases(codes: np.ndarray, lang: str, now: np.ndarray | None, before: np.nda
         yield size, at, hashes, active_before
         known, known_before = _contains(now, hashes), _contains(before, hashes)
         pairs = np.flatnonzero(known[:-1] & known[1:] & (at[1:] == at[:-1] + 1))
+        # A part that was in ``before`` by a chance match of hashes alone was not counted yet, nor was a phrase around it.
+        known_before &= active_before
         active_before = known_before[pairs] & known_before[pairs + 1]
         at = at[pairs]
         total = total[pairs] * _BASE + words[at + size]
@@ -141,6 +143,7 @@ def _filter_words(counts: DataFrame, threshold: int) -> DataFrame:
 def frequent_filter(coded: str, spark: SparkSession, threshold: int) -> np.ndarray:
     """Count phrases over cycles of the shards below folder ``coded``: a filter that contains every frequent phrase."""
     current = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    leading = current.copy()  # the bits of phrases that can grow
     seen: list[np.ndarray] = []  # the filter before each step
     step, last_start, pending = 0, 0, None
     while step < last_start + SHARDS:  # until the phrases that started last have seen every shard
@@ -156,8 +159,9 @@ def frequent_filter(coded: str, spark: SparkSession, threshold: int) -> np.ndarr
         found = _filter_words(counts, threshold).toArrow()
         filters.destroy()
         word, bits, leads = (found.column(c).fill_null(0).to_numpy() for c in ("word", "bits", "leads"))
-        if (leads & ~current[word]).any():
+        if (leads & ~leading[word]).any():
             last_start = step + 1
+        leading[word] |= leads
         current = current.copy()
         current[word] |= bits
         # Frequent phrases are in the filter now; others stay until they have seen every shard.

@@ -75,6 +75,16 @@ def test_long_texts_are_cut_between_pieces(monkeypatch):
     assert len(found) > 10 and b"".join(found) == texts[0].lower().encode() + texts[1].encode() + b"\nfour"
 
 
+def test_a_phrase_is_new_until_all_its_words_were_known():
+    codes = np.array([5, 6, 7], np.uint32)
+    everything = np.full(1 << (collocations.FILTER_BITS - 3), 255, np.uint8)
+    pairs = next(hashes for size, _, hashes, _ in collocations.phrases(codes, "en", everything) if size == 2)
+    before = np.zeros_like(everything)  # holds both pairs, as chance matches do, but none of the words
+    for place in (pairs >> np.uint64(64 - collocations.FILTER_BITS)).tolist():
+        before[place >> 3] |= 1 << (place & 7)
+    assert [done.tolist() for *_, done in collocations.phrases(codes, "en", everything, before)][:3] == [[True] * 3, [False] * 2, [False]]
+
+
 def test_collocation_scores_pass_64_bits(spark):
     big = 3 * 10**14
     counts = [("en", None, 0, 10**16 + 7), ("en", "a", 1, big + 1), ("en", "b", 1, big + 3), ("en", "a b", 2, big)]
