@@ -15,11 +15,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepath.llm.text_stats import held_out, labelled_sample, text_counts
+from carepath.llm.text_stats import held_out, labelled_rows, text_counts
+from carepath.operators.quantiles import exact_quantiles
 from carepath.sources.tables import cut_lineage, read_table
 
-#: Labelled documents that weights are learned from, at most.
-SAMPLE_ROWS = 20_000
+#: Leading bits of a hash that name a range of labelled documents.
+RANGE_BITS = 12
 #: Score from which a document counts as good.
 GOOD = 0.7
 
@@ -39,13 +40,26 @@ def measures() -> list[Column]:
     ]
 
 
-def preference_pairs(sample: DataFrame) -> DataFrame:
+def numbered_by_quality(labelled: DataFrame) -> DataFrame:
+    """``labelled`` with a gapless number ``no`` from 0 within each quality, in the order of a hash of doc_id.
+
+    Rows are numbered within ranges of the hash; only the sizes of the ranges are summed in one place.
+    """
+    ranged = labelled.withColumn("range", F.shiftright(F.xxhash64("doc_id"), 64 - RANGE_BITS))
+    before = Window.partitionBy("quality").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("quality", "range").count().select("quality", "range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("quality", "range").orderBy(F.xxhash64("doc_id"), "doc_id")
+    return (ranged.withColumn("place", F.row_number().over(inside) - 1).join(F.broadcast(starts), ["quality", "range"])
+            .withColumn("no", F.col("start") + F.col("place")).drop("range", "place", "start"))
+
+
+def preference_pairs(labelled: DataFrame) -> DataFrame:
     """(label, features): feature differences of a good and a bad document, every other pair turned round.
 
     Every document of the larger class meets one of the smaller, so there are
     no more pairs than documents.
     """
-    numbered = sample.withColumn("no", F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")) - 1)
+    numbered = numbered_by_quality(labelled)
     sizes = numbered.groupBy().pivot("quality", [0, 1]).count().select(F.col("0").alias("bad_rows"), F.col("1").alias("good_rows"))
     sides = numbered.crossJoin(F.broadcast(sizes)).withColumn("turn", F.col("no") % F.least("bad_rows", "good_rows"))
     good = sides.where("quality = 1").select("turn", F.col("no").alias("good_no"), F.col("x").alias("good"))
@@ -63,24 +77,23 @@ def preference_pairs(sample: DataFrame) -> DataFrame:
     )
 
 
-def learn_weights(sample: DataFrame) -> tuple[list[float], float]:
+def learn_weights(labelled: DataFrame) -> tuple[list[float], float]:
     """Weights of the measures, and the score quantile below which the share of bad documents lies."""
-    sample = cut_lineage(sample.select("doc_id", "quality", F.array(*measures()).alias("x")))
-    rows, good = sample.agg(F.count("*"), F.sum("quality")).first()
+    labelled = cut_lineage(labelled.select("doc_id", "quality", F.array(*measures()).alias("x")))
+    rows, good = labelled.agg(F.count("*"), F.sum("quality")).first()
     if not rows or good in (0, rows):
         return [0.0] * len(measures()), 0.0
-    model = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=60).fit(preference_pairs(sample))
+    model = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=60).fit(preference_pairs(labelled))
     weights = model.coefficients.tolist()
     score = sum((F.col("x")[k] * w for k, w in enumerate(weights)), F.lit(0.0))
-    cut = sample.agg(F.percentile(score, F.lit((rows - good - 0.5) / (rows - 1)))).first()[0]
+    cut = exact_quantiles(labelled.select(score.alias("score")), ["score"], [(rows - good - 0.5) / (rows - 1)])["score"][0]
     return weights, cut
 
 
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Quality of every document from 0 to 1, learned from ``labels`` (doc_id, quality).
 
-    The weights come from at most ``SAMPLE_ROWS`` labelled documents outside
-    the held-out quarter.  The score quantile that matches their share of bad
+    The weights come from all labelled documents outside the held-out quarter.  The score quantile that matches their share of bad
     documents becomes ``GOOD``.  If the labels lack either class, every score
     is ``GOOD``.
 
@@ -89,7 +102,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     without words; repeated rows get equal scores; other columns are ignored.
     """
     counts = cut_lineage(text_counts(documents))
-    weights, cut = learn_weights(labelled_sample(counts, labels, SAMPLE_ROWS))
+    weights, cut = learn_weights(labelled_rows(counts, labels))
     raw = sum((m * w for m, w in zip(measures(), weights)), F.lit(0.0)) - cut
     score = F.when(raw == 0, GOOD).otherwise(1 / (1 + F.exp(-raw - math.log(GOOD / (1 - GOOD)))))
     return counts.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(

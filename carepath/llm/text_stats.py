@@ -74,12 +74,17 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def labelled_sample(counts: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """``counts`` with the quality label of at most ``rows`` documents, chosen by a hash of doc_id.
+def labelled_rows(counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``counts`` with the quality label of every document that has one.
 
     Held-out documents, null labels and labels of unknown documents are left
     out; of several labels of one document the lowest counts.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
     known = known.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return counts.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *COUNTS).limit(rows)
+    return counts.join(known, "doc_id")
+
+
+def labelled_sample(counts: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` of the :func:`labelled_rows`, chosen by a hash of doc_id."""
+    return labelled_rows(counts, labels).orderBy(F.xxhash64("doc_id"), *COUNTS).limit(rows)

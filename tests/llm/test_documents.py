@@ -156,6 +156,17 @@ def test_scores_separate_held_out_labels(documents, labels):
     assert scored.score.between(0, 1).all()
 
 
+def test_every_labelled_document_is_learned_from(spark):
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), (F.col("id") % 3 == 0).cast("int").alias("quality"),
+                                      F.array(F.col("id").cast("double")).alias("x"))
+    numbers = quality_classifier.numbered_by_quality(rows).groupBy("quality").agg(F.min("no"), F.max("no"), F.count_distinct("no"))
+    assert sorted(map(tuple, numbers.collect())) == [(0, 0, 19_999, 20_000), (1, 0, 9_999, 10_000)]
+    assert quality_classifier.preference_pairs(rows).count() == 20_000
+    counts = rows.select("doc_id")
+    learned = text_stats.labelled_rows(counts, rows)
+    assert learned.count() == counts.where(~text_stats.held_out(F.col("doc_id"))).count() > 20_000
+
+
 def test_scores_of_odd_rows(spark, odd_documents, empty_documents):
     labels = spark.createDataFrame([(1, 1), (1, None), (999, 0)], "doc_id long, quality int")
     found = quality_classifier.score_quality(odd_documents, labels).collect()
