@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 
 from carepath.ml import data, jobs, metrics, models, neighbors, segments
+from carepath.operators import blocks
 
 
 def _planted(spark, n=600, signal=True, seed=3):
@@ -138,6 +139,34 @@ def test_kmeans_laws_and_pca_laws(spark, sf001):
     assert r1 >= r2 and r1 + r2 <= 1 + 1e-12
 
 
+def test_nearest_rows_do_not_depend_on_the_pieces_compared(monkeypatch):
+    draw = np.random.default_rng(3)
+    x, y = draw.integers(0, 3, (40, 4)) / 7.0, draw.integers(0, 3, (300, 4)) / 7.0  # many equal distances
+    ids = draw.permutation(300)
+    d2 = ((x[:, None] - y) ** 2).sum(2)
+    want = [ids[np.lexsort((ids, row))[:5]].tolist() for row in d2]
+    for pieces in [(256, 4096), (7, 11), (40, 3)]:
+        monkeypatch.setattr(neighbors, "PIECE_ROWS", pieces)
+        rows, cols, _ = neighbors.nearest_rows(x, y, ids, 5)
+        assert [ids[cols[rows == r]].tolist() for r in range(40)] == want
+
+
+def test_blocks_grow_with_the_input():
+    assert blocks.block_counts(4000, 16_000) == (2, 8)
+    left, right = blocks.block_counts(400_000, 1_600_000)  # every row is exchanged once per block of the other side
+    assert (left, right) == (7, 25)
+
+
+def test_clusterings_share_their_distances(spark):
+    draw = np.random.default_rng(4)
+    x, a, b = draw.normal(size=(90, 2)), draw.integers(0, 2, 90), draw.integers(0, 3, 90) * 5
+    rows = [(f"s{i}", int(a[i]), int(b[i]), float(x[i, 0]), float(x[i, 1])) for i in range(90)]
+    points = spark.createDataFrame(rows, "stay_id string, a int, b int, z_p double, z_q double")
+    found = segments.silhouettes(points, ["a", "b"])
+    assert [f[:2] for f in found] == [(90, 2), (90, 3)]
+    assert np.allclose([f[2] for f in found], [_brute_silhouette(x, a), _brute_silhouette(x, b)], rtol=1e-9)
+
+
 def test_choose_k_needs_thirty_points():
     with pytest.raises(ValueError):
         segments.candidate_ks(29)
