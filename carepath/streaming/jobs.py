@@ -48,8 +48,8 @@ LAB_SCHEMA = (
 FILES_PER_TRIGGER = 4
 
 
-def landing_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+def landing_stream(spark: SparkSession, folder: str, schema: str, files: int = FILES_PER_TRIGGER) -> DataFrame:
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files)
             .parquet(folder))
 
 
@@ -74,13 +74,13 @@ def _latest_per_key(spark: SparkSession, folder: str, keys: list[str]) -> DataFr
 # Stay ingest -------------------------------------------------------------------
 
 def stay_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                continuous: bool = False) -> DataFrame:
+                continuous: bool = False, files: int = FILES_PER_TRIGGER) -> DataFrame:
     """Append each newly seen stay once to ``out``; re-sent copies are dropped.
 
     Deduplication keeps every stay_id seen in the state store (no watermark:
     rows arriving months late must still be ingested once).
     """
-    stays = landing_stream(spark, landing, STAY_SCHEMA).dropDuplicates(["stay_id"])
+    stays = landing_stream(spark, landing, STAY_SCHEMA, files).dropDuplicates(["stay_id"])
     q = run_stream(stays.writeStream.format("parquet").option("path", out).outputMode("append"),
              checkpoint, continuous, "stay_ingest")
     return q if continuous else spark.read.parquet(out)
@@ -89,13 +89,13 @@ def stay_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,
 # Daily admissions ------------------------------------------------------------
 
 def daily_admissions(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                     continuous: bool = False) -> DataFrame:
+                     continuous: bool = False, files: int = FILES_PER_TRIGGER) -> DataFrame:
     """Running count of distinct stays per (hospital, admission_date).
 
     A stay counts however late it arrives: there is no watermark, and the state
     store keeps every stay_id seen.
     """
-    stays = landing_stream(spark, landing, STAY_SCHEMA).dropDuplicates(["stay_id"])
+    stays = landing_stream(spark, landing, STAY_SCHEMA, files).dropDuplicates(["stay_id"])
     counts = stays.groupBy("hospital", "admission_date").agg(F.count(F.lit(1)).alias("admissions"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -114,9 +114,9 @@ def daily_admissions(spark: SparkSession, landing: str, out: str, checkpoint: st
 # Lab abnormal counts ----------------------------------------------------------
 
 def lab_abnormal_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                        continuous: bool = False) -> DataFrame:
+                        continuous: bool = False, files: int = FILES_PER_TRIGGER) -> DataFrame:
     """Hourly results and abnormal results per normalised test name; late rows count."""
-    labs = landing_stream(spark, landing, LAB_SCHEMA).where(F.col("test_time").isNotNull())
+    labs = landing_stream(spark, landing, LAB_SCHEMA, files).where(F.col("test_time").isNotNull())
     flag = F.upper(F.trim("abnormal_flag"))
     counts = labs.groupBy(
         F.lower(F.trim("test_name")).alias("test"),
@@ -137,7 +137,7 @@ def lab_abnormal_counts(spark: SparkSession, landing: str, out: str, checkpoint:
 # Readmission alerts -------------------------------------------------------------
 
 def readmission_alerts(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                       continuous: bool = False) -> DataFrame:
+                       continuous: bool = False, files: int = FILES_PER_TRIGGER) -> DataFrame:
     """Alerts for stays 0-30 days after the patient's previous discharge.
 
     Each micro-batch adds its new stays to the stay store, recomputes the
@@ -162,7 +162,7 @@ def readmission_alerts(spark: SparkSession, landing: str, out: str, checkpoint:
             f"{alerts_dir}/batch={batch_id}")
         new.unpersist()
 
-    q = run_stream(landing_stream(spark, landing, STAY_SCHEMA).writeStream.foreachBatch(process),
+    q = run_stream(landing_stream(spark, landing, STAY_SCHEMA, files).writeStream.foreachBatch(process),
              checkpoint, continuous, "readmission_alerts")
     if continuous:
         return q
@@ -178,7 +178,7 @@ def current_alerts(spark: SparkSession, out: str) -> DataFrame:
 # Patient updates ----------------------------------------------------------------
 
 def patient_updates(spark: SparkSession, register: DataFrame, landing: str, out: str,
-                    checkpoint: str, continuous: bool = False) -> DataFrame:
+                    checkpoint: str, continuous: bool = False, files: int = FILES_PER_TRIGGER) -> DataFrame:
     """Apply the patient change feed to the register batch by batch.
 
     Every received update is kept in an update log (one folder per micro-batch).
@@ -239,7 +239,7 @@ def patient_updates(spark: SparkSession, register: DataFrame, landing: str, out:
             f"{reg_dir}/batch={batch_id}")
         patients.unpersist()
 
-    stream = landing_stream(spark, landing, UPDATE_SCHEMA).withColumn("_batch_time", F.current_timestamp())
+    stream = landing_stream(spark, landing, UPDATE_SCHEMA, files).withColumn("_batch_time", F.current_timestamp())
     q = run_stream(stream.writeStream.foreachBatch(process),
              checkpoint, continuous, "patient_updates")
     if continuous:

@@ -16,7 +16,7 @@ from carepath.ml import models
 from carepath.ml.preprocess import fit_preprocessor
 from carepath.operators.history import stay_history, thirty_day_labels
 from carepath.sources.tables import cut_lineage, distinct_stays
-from carepath.streaming.jobs import STAY_SCHEMA, landing_stream, run_stream
+from carepath.streaming.jobs import FILES_PER_TRIGGER, STAY_SCHEMA, landing_stream, run_stream
 
 STAY_NUMBERS = ("n_outpatient", "n_inpatient", "n_emergency", "length_of_stay", "billing_amount")
 STAY_TEXTS = ("admission_type", "discharge_disposition", "admission_source", "hospital", "medical_condition")
@@ -57,13 +57,13 @@ def return_probabilities(model: PipelineModel, stays: DataFrame, patients: DataF
 
 
 def discharge_risk(spark: SparkSession, model_path: str, patients: DataFrame, landing: str, out: str, checkpoint: str,
-                   continuous: bool = False) -> DataFrame:
+                   continuous: bool = False, files: int = FILES_PER_TRIGGER) -> DataFrame:
     """Append the risk of each stay that lands to ``out``; re-sent copies are scored once.
 
     A restart with the same checkpoint goes on where the last run stopped.
     """
     model = PipelineModel.load(model_path)
-    stays = landing_stream(spark, landing, STAY_SCHEMA).dropDuplicates(["stay_id"])
+    stays = landing_stream(spark, landing, STAY_SCHEMA, files).dropDuplicates(["stay_id"])
     scores = return_probabilities(model, stays, patients)
     query = run_stream(scores.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, continuous, "discharge_risk")
     return query if continuous else spark.read.parquet(out)
