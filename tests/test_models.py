@@ -157,6 +157,21 @@ def test_blocks_grow_with_the_input():
     assert (left, right) == (7, 25)
 
 
+def test_points_compute_their_view_once(spark):
+    from pyspark.sql import functions as F
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(value):
+        seen.add(1)
+        return value
+
+    others = [F.lit(1).alias(c) for c in segments.SEGMENT_FEATURES if c != "age"]
+    view = spark.range(40).select(F.col("id").cast("string").alias("stay_id"), F.lit("p").alias("patient_id"), F.lit(0).alias("is_30day_readmission"),
+                                  F.udf(noted, "long")("id").alias("age"), *others)
+    assert segments.stay_points_of(view).count() == 40 and seen.value == 40
+
+
 def test_clusterings_share_their_distances(spark):
     draw = np.random.default_rng(4)
     x, a, b = draw.normal(size=(90, 2)), draw.integers(0, 2, 90), draw.integers(0, 3, 90) * 5
