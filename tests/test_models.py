@@ -139,6 +139,31 @@ def test_kmeans_laws_and_pca_laws(spark, sf001):
     assert r1 >= r2 and r1 + r2 <= 1 + 1e-12
 
 
+@pytest.mark.parametrize("loose", [40, 20_000])
+def test_kmeans_steps_equal_plain_ones(spark, monkeypatch, loose):
+    """Few passes over the points end where one pass per step ends."""
+    monkeypatch.setattr(segments, "LOOSE_POINTS", loose)
+    draw = np.random.default_rng(8)
+    x = draw.normal(size=(900, 2)).round(2)
+    starts = [x[draw.choice(900, k, replace=False)] for k in (2, 5, 5)]
+    passes = []
+    reach = segments.loose_reach
+    monkeypatch.setattr(segments, "loose_reach", lambda *args: passes.append(1) or reach(*args))
+    points = spark.createDataFrame(pd.DataFrame({"stay_id": [f"s{i}" for i in range(900)], "z_a": x[:, 0], "z_b": x[:, 1]}))
+    found = segments.converged_centers(points, starts, x)
+    steps = 0
+    for start, (means, inertia) in zip(starts, found):
+        while True:
+            d2 = ((x[:, None] - start) ** 2).sum(2)
+            now = np.array([x[d2.argmin(1) == j].mean(0) for j in range(len(start))])
+            steps += 1
+            if np.abs(now - start).max() < 1e-12:
+                break
+            start = now
+        assert np.allclose(means, start, atol=1e-9) and math.isclose(inertia, d2.min(1).sum(), rel_tol=1e-9)
+    assert len(passes) < steps / 2 or loose == 40
+
+
 def test_nearest_rows_do_not_depend_on_the_pieces_compared(monkeypatch):
     draw = np.random.default_rng(3)
     x, y = draw.integers(0, 3, (40, 4)) / 7.0, draw.integers(0, 3, (300, 4)) / 7.0  # many equal distances
