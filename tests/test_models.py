@@ -287,6 +287,21 @@ def test_approximate_knn_agrees_with_exact(spark, sf01):
     assert abs(a_exact - a_approx) < 0.1
 
 
+def test_approximate_knn_looks_into_the_nearest_cells(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    def rows(ids):
+        points = spark.createDataFrame([(i, i % 3 % 2, [float(i * 37 % 101), float(i * 53 % 97)]) for i in ids], "record_id long, label int, x array<double>")
+        return points.select("record_id", "label", array_to_vector("x").alias("features"))
+
+    train, test = rows(range(600)), rows(range(600, 700))
+    exact = {r["record_id"]: r["probability"] for r in neighbors.knn_exact(train, test).collect()}
+    few = {r["record_id"]: r["probability"] for r in neighbors.knn_approximate(train, test, cell_rows=60).collect()}
+    many = {r["record_id"]: r["probability"] for r in neighbors.knn_approximate(train, test, cell_rows=10).collect()}
+    assert few == exact  # no more cells than a row looks into
+    assert many.keys() == exact.keys() and sum(many[i] == exact[i] for i in exact) >= 90
+
+
 def test_search_fit_ranks_like_mllib(spark):
     """A fit of the settings search and MLlib's boosting reach the same held-out AUC."""
     import numpy as np
