@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from functools import lru_cache
@@ -348,3 +349,12 @@ def test_codec_round_trip_and_damage():
         id_codec.decode(bytes(coded))
     with pytest.raises(ValueError):
         id_codec.encode(np.array([id_codec.MAX_IDS]))
+
+
+def test_codec_costs_little_time():
+    words = np.random.default_rng(3).integers(0, 50_000, (5_000, 8)).astype("<u4")
+    ids = words[np.random.default_rng(4).integers(0, len(words), 500_000)].ravel()
+    began = time.process_time()
+    coded = id_codec.encode(ids)
+    assert np.array_equal(id_codec.decode(coded), ids) and 8 * len(coded) < 6 * len(ids)
+    assert time.process_time() - began < 2.5  # 4 million ids
