@@ -117,3 +117,13 @@ def test_wide_text_columns_keep_all_indicators(spark):
     rows = [(f"v{i:04}", "a", f"p{i}") for i in range(1000)] + [(None, "b", "p")]
     found = transform_job.one_hot_columns(spark.createDataFrame(rows, "hospital string, gender string, patient_id string")).collect()
     assert [r.one_hot for r in found] == [{}] + [{f"hospital_v{i:04}": 1} for i in range(1, 1000)] + [{}]
+
+
+def test_smallest_values_of_text_columns_with_many_values(spark):
+    from carepath.plans import transform_job
+
+    rows = [("b", "x", None), ("a", "y", None), ("c", None, None), ("a", "x", None), (None, "y", None)] * 3
+    df = spark.createDataFrame(rows, "hospital string, gender string, race string")
+    assert transform_job.smallest_values(df, df.columns, above=2) == {"hospital": "a"}
+    assert transform_job.smallest_values(df, df.columns, above=1) == {"hospital": "a", "gender": "x"}
+    assert transform_job.smallest_values(df, [], above=1) == {}
