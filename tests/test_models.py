@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 
@@ -351,3 +353,16 @@ def test_diagnostics_hold_coefficients_and_roc(spark):
     assert set(found.metric) == {"coefficient", "roc"}
     assert found[found.metric == "coefficient"].set_index("item").value["n_inpatient"] > 0
     assert found[found.metric == "roc"].value.max() == 1
+
+
+def test_fourier_features_hold_one_buffer():
+    rng = np.random.default_rng(5)
+    x, w, b = rng.normal(size=(2001, 4)), rng.normal(size=(300, 4)), rng.uniform(size=300)
+    rows = pa.array(list(x), pa.list_(pa.float64()))[1:]
+    tracemalloc.start()
+    found = models.fourier_features(rows, w, b, 0.5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * 2000 * 300 * 8
+    assert np.allclose(np.array(found.to_pylist()), 0.5 * np.cos(x[1:] @ w.T + b), rtol=0, atol=1e-12)
+    assert len(models.fourier_features(rows[:0], w, b, 0.5)) == 0
